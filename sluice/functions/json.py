@@ -20,7 +20,9 @@ def unwrap_once(body: Column | str) -> Column:
     JSON becomes the inner text; any other body is returned as it is."""
     body = F.col(body) if isinstance(body, str) else body
     trimmed = F.ltrim(body)
-    return F.when(trimmed.startswith('"'), F.from_json(body, "STRING")).otherwise(body)
+    # Parse the string as the only field of a wrapper object to decode its escapes.
+    inner = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v STRING")["v"]
+    return F.when(trimmed.startswith('"'), inner).otherwise(body)
 
 
 def json_records_decode(body: Column | str, schema: StructType | str) -> Column:

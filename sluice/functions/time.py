@@ -38,7 +38,7 @@ def parse_day_first(c: Column | str) -> Column:
     another shape (``1/2/22``) or is no calendar date (``31/02/2022``)."""
     c = F.col(c) if isinstance(c, str) else c
     well_formed = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
-    parsed = F.try_to_date(c, F.lit("dd/MM/yyyy")).cast("timestamp_ntz")
+    parsed = F.try_to_date(c, "dd/MM/yyyy").cast("timestamp_ntz")
     return F.when(well_formed, parsed)
 
 
