@@ -169,13 +169,17 @@ def totals_with_grand_total(counts: DataFrame, key: str, value: str, name: str =
 
 def gather_ordered(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column | str,
                    name: str) -> DataFrame:
-    """Collect one value per row into a list per group, in ``order`` (A9).
+    """Collect one value per row into a list per group, in ``order``, NULLs last (A9).
 
     Meant for bounded groups (a page, a batch, one run's objects); the list is
     built from sorted structs so that the order does not depend on shuffles.
     """
     value = F.col(value) if isinstance(value, str) else value
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], value.alias("_v"))
+    # Each order column is preceded by its NULL flag, so NULLs sort last.
+    keys = []
+    for i, c in enumerate(order):
+        keys += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_o{i}")]
+    packed = F.struct(*keys, value.alias("_v"))
     return (df.groupBy(*groups)
             .agg(F.array_sort(F.collect_list(packed)).alias("_items"))
             .select(*groups, F.transform("_items", lambda s: s["_v"]).alias(name)))

@@ -91,7 +91,8 @@ def run_pages_pick(spark: SparkSession, tables_dir: str, positions: Sequence[int
     wanted = sorted({int(p) for p in positions})
     data = listing(spark, tables_dir).where(F.col("kind") == "data")
     # A run's pages are bounded by its fan-out, so numbering within a run is a bounded window.
-    order = Window.partitionBy("producer", "run_ts").orderBy("batch_index", "object_id")
+    order = Window.partitionBy("producer", "run_ts").orderBy(F.col("batch_index").asc_nulls_last(),
+                                                             F.col("object_id").asc_nulls_last())
     numbered = data.withColumn("position", (F.row_number().over(order) - 1).cast("int"))
     return (numbered.where(F.col("position").isin(wanted))
             .select("producer", "run_ts", "position", "object_key", "row_count"))
@@ -131,13 +132,14 @@ WHERE run_ts = (SELECT max(run_ts) FROM landed_objects m WHERE m.producer = l.pr
 """
 
 RUN_OBJECTS_SQL = """
-SELECT producer, run_ts, list(object_key ORDER BY batch_index, modified_at, object_id) AS keys,
+SELECT producer, run_ts, list(object_key ORDER BY batch_index NULLS LAST, modified_at NULLS LAST, object_id NULLS LAST) AS keys,
        count(*)::INT AS n
 FROM landed_objects WHERE kind = 'data' GROUP BY producer, run_ts
 """
 
 RUN_PAGES_PICK_SQL = """
 SELECT producer, run_ts, position::INT AS position, object_key, row_count FROM (
-  SELECT *, row_number() OVER (PARTITION BY producer, run_ts ORDER BY batch_index, object_id) - 1 AS position
+  SELECT *, row_number() OVER (PARTITION BY producer, run_ts
+                           ORDER BY batch_index NULLS LAST, object_id NULLS LAST) - 1 AS position
   FROM landed_objects WHERE kind = 'data') WHERE position IN (1, 4)
 """
