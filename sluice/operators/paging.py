@@ -14,9 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # Rows per value range when positions are assigned; a range is sorted by one task.
 ROWS_PER_RANGE = 1_000_000
+MIN_ROWS_PER_RANGE = 10_000
 MAX_RANGES = 1024
 
 
@@ -43,13 +45,19 @@ def key_ranges(df: DataFrame, key: str, rows: int | None = None) -> list:
     """
     if rows is None:
         rows = df.count()
-    n_ranges = max(1, min(MAX_RANGES, math.ceil(rows / ROWS_PER_RANGE)))
+    # Enough ranges to bound each task's sort, and at least one per core once
+    # the table is big enough for parallel numbering to pay off.
+    parallel = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_RANGE))
+    n_ranges = max(1, min(MAX_RANGES, max(math.ceil(rows / ROWS_PER_RANGE), parallel)))
     if n_ranges == 1 or rows == 0:
         return []
     probs = [i / n_ranges for i in range(1, n_ranges)]
     cuts = df.approxQuantile(key, probs, 1.0 / (4 * n_ranges))
-    bounds = sorted(set(cuts))
-    return bounds
+    if isinstance(df.schema[key].dataType, IntegralType):
+        # Integral keys get integral bounds, so rows are compared exactly
+        # rather than through a lossy cast to double.
+        cuts = [math.floor(c) for c in cuts]
+    return sorted(set(cuts))
 
 
 def assign_positions(df: DataFrame, key: str, position: str = "position",
@@ -80,7 +88,7 @@ def assign_batches(df: DataFrame, key: str, size: int, batch: str = "batch",
     if size < 1:
         raise ValueError("size must be at least 1")
     return (assign_positions(df, key, position, tiebreak=tiebreak)
-            .withColumn(batch, F.floor(F.col(position) / F.lit(size)).cast("bigint")))
+            .withColumn(batch, F.expr(f"`{position}` div {int(size)}")))
 
 
 def plan_pages(counts: DataFrame, size: int, n: str = "row_count") -> DataFrame:

@@ -60,7 +60,7 @@ def match_scores_paged_copy(spark: SparkSession, tables_dir: str, size: int = 80
                                          f"{SCHEMAS['match_scores']}")
     bounds = paging.key_ranges(df, "match_id", rows=n)
     positioned = paging.assign_positions(df, "match_id", bounds=bounds)
-    pages = (positioned.withColumn("page", F.floor(F.col("position") / F.lit(size)).cast("bigint"))
+    pages = (positioned.withColumn("page", F.expr(f"position div {int(size)}"))
              .drop("position"))
     # Each page is one parallel unit: one folder, written by one task.
     pages.repartition("page").write.mode("overwrite").partitionBy("page").parquet(target)

@@ -156,7 +156,7 @@ def dataset_file_producer(spark: SparkSession, tables_dir: str, pages: int = 5,
     from pyspark.sql import Window
 
     numbered = first.withColumn("_pos", F.row_number().over(Window.orderBy("FOD_ID")) - 1)
-    objects = (numbered.withColumn("object_key", K.fixed_key(F.floor(F.col("_pos") / F.lit(size))))
+    objects = (numbered.withColumn("object_key", K.fixed_key(F.expr(f"_pos div {int(size)}")))
                .drop("_pos"))
     sinks.csv_replace_keys(objects, f"{bucket}/objects", "object_key")
     # The dataset update is signalled only after every object is written.
