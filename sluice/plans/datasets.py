@@ -90,10 +90,16 @@ def run_pages_pick(spark: SparkSession, tables_dir: str, positions: Sequence[int
     """A run's data entries at the given 0-based positions in page order."""
     wanted = sorted({int(p) for p in positions})
     data = listing(spark, tables_dir).where(F.col("kind") == "data")
-    # A run's pages are bounded by its fan-out, so numbering within a run is a bounded window.
+    if not wanted:
+        return spark.createDataFrame([], "producer STRING, run_ts TIMESTAMP, position INT, "
+                                         "object_key STRING, row_count BIGINT")
     order = Window.partitionBy("producer", "run_ts").orderBy(F.col("batch_index").asc_nulls_last(),
                                                              F.col("object_id").asc_nulls_last())
-    numbered = data.withColumn("position", (F.row_number().over(order) - 1).cast("int"))
+    # The bound on row_number lets Spark keep only the first entries of each run
+    # in every task before the shuffle, however many pages a run has.
+    rn = F.row_number().over(order)
+    numbered = data.withColumn("_rn", rn).where(F.col("_rn") <= wanted[-1] + 1)
+    numbered = numbered.withColumn("position", (F.col("_rn") - 1).cast("int"))
     return (numbered.where(F.col("position").isin(wanted))
             .select("producer", "run_ts", "position", "object_key", "row_count"))
 

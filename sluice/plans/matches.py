@@ -50,20 +50,20 @@ def match_page_plan(spark: SparkSession, tables_dir: str, size: int = 80) -> Dat
 
 def match_scores_paged_copy(spark: SparkSession, tables_dir: str, size: int = 80,
                             target: str | None = None) -> DataFrame:
-    """Count, cut into pages of ``size`` in ``match_id`` order, land each page as its
-    own partition and read back the union with each row's page fields."""
+    """Count, cut into pages of ``size`` in ``match_id`` order, copy every page in
+    parallel and read back the union with each row's page fields.
+
+    The parallel units are the key ranges of the position step: each task
+    copies a run of consecutive pages.  A folder per 80-row page would turn a
+    large table into millions of tiny files, so the page stays a column.
+    """
     target = target or fresh_folder(spark, "match_scores_copy")
     df = matches(spark, tables_dir)
     n = df.count()
-    if n == 0:
-        return spark.createDataFrame([], f"page BIGINT, batch_start BIGINT, batch_end BIGINT, row_count BIGINT, "
-                                         f"{SCHEMAS['match_scores']}")
     bounds = paging.key_ranges(df, "match_id", rows=n)
     positioned = paging.assign_positions(df, "match_id", bounds=bounds)
-    pages = (positioned.withColumn("page", F.expr(f"position div {int(size)}"))
-             .drop("position"))
-    # Each page is one parallel unit: one folder, written by one task.
-    pages.repartition("page").write.mode("overwrite").partitionBy("page").parquet(target)
+    pages = positioned.withColumn("page", F.expr(f"position div {int(size)}")).drop("position")
+    pages.write.mode("overwrite").parquet(target)
     copied = spark.read.schema(f"{SCHEMAS['match_scores']}, page BIGINT").parquet(target)
     return copied.select(
         "page", (F.col("page") * F.lit(size)).alias("batch_start"),
