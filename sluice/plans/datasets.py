@@ -104,8 +104,41 @@ def run_pages_pick(spark: SparkSession, tables_dir: str, positions: Sequence[int
             .select("producer", "run_ts", "position", "object_key", "row_count"))
 
 
+def run_landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per producer run: what landed, holes in its page numbers, empty objects and
+    whether its manifest arrived -- the checks to run before trusting a run."""
+    entries = listing(spark, tables_dir)
+    is_data = F.col("kind") == "data"
+    audit = entries.groupBy("producer", "run_ts").agg(
+        F.count_distinct(F.when(is_data, F.col("object_key"))).alias("data_objects"),
+        F.count_distinct(F.when(is_data, F.col("batch_index"))).alias("pages"),
+        F.max(F.when(is_data, F.col("batch_index"))).alias("highest_page"),
+        F.count(F.when(is_data & (F.col("size_bytes") == 0), F.lit(1))).alias("empty_objects"),
+        (F.count(F.when(is_data, F.lit(1))) - F.count_distinct(F.when(is_data, F.col("object_key"))))
+        .alias("relisted_objects"),
+        F.max(F.when(~is_data, F.lit(True)).otherwise(F.lit(False))).alias("has_manifest"),
+        F.sum(F.when(is_data, F.col("row_count"))).alias("rows_reported"))
+    return audit.withColumn(
+        "missing_pages", F.coalesce(F.col("highest_page") + 1 - F.col("pages"), F.lit(0)).cast("bigint"))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ----
 
+RUN_AUDIT_SQL = """
+SELECT producer, run_ts,
+       count(DISTINCT object_key) FILTER (WHERE kind = 'data') AS data_objects,
+       count(DISTINCT batch_index) FILTER (WHERE kind = 'data') AS pages,
+       max(batch_index) FILTER (WHERE kind = 'data') AS highest_page,
+       count(*) FILTER (WHERE kind = 'data' AND size_bytes = 0) AS empty_objects,
+       count(*) FILTER (WHERE kind = 'data') - count(DISTINCT object_key) FILTER (WHERE kind = 'data')
+         AS relisted_objects,
+       bool_or(kind <> 'data') AS has_manifest,
+       sum(row_count) FILTER (WHERE kind = 'data') AS rows_reported,
+       coalesce(max(batch_index) FILTER (WHERE kind = 'data') + 1
+                - count(DISTINCT batch_index) FILTER (WHERE kind = 'data'), 0)::BIGINT AS missing_pages
+FROM landed_objects GROUP BY producer, run_ts
+"""
+
 _CURRENT = """
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY bucket, object_key ORDER BY modified_at DESC, object_id DESC) AS pick

@@ -91,6 +91,23 @@ def missed_intervals(spark: SparkSession, tables_dir: str, catchup: bool = True)
                           F.col("data_interval_start").alias("logical_date"))
 
 
+def dag_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per schedule: runs by state and type, runs logged twice, and the mean and
+    longest duration of finished runs -- how reliably each schedule keeps up."""
+    runs = read_table(spark, tables_dir, "dag_runs")
+    duration = F.unix_micros("end_date") / F.lit(1e6) - F.unix_micros("start_date") / F.lit(1e6)
+    per_dag = runs.groupBy("dag_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(F.col("state") == "success", F.lit(1))).alias("succeeded"),
+        F.count(F.when(F.col("state") == "failed", F.lit(1))).alias("failed"),
+        F.count(F.when(F.col("state").isin("running", "queued"), F.lit(1))).alias("unfinished"),
+        F.count(F.when(F.col("run_type") == "manual", F.lit(1))).alias("manual"),
+        (F.count(F.lit(1)) - F.count_distinct("run_id")).alias("repeated_run_ids"),
+        F.avg(duration).alias("avg_duration_s"),
+        F.max(duration).alias("max_duration_s"))
+    return per_dag
+
+
 def run_time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ISO, compact and plain text of each run's logical date."""
     runs = read_table(spark, tables_dir, "dag_runs")
@@ -172,3 +189,14 @@ SELECT run_pk,
          || CASE WHEN epoch_us(logical_date) % 1000000 <> 0 THEN strftime(logical_date, '.%f') ELSE '' END AS plain
 FROM dag_runs
 """
+
+DAG_SUMMARY_SQL = """
+SELECT dag_id, count(*) AS runs, count(*) FILTER (WHERE state = 'success') AS succeeded,
+       count(*) FILTER (WHERE state = 'failed') AS failed,
+       count(*) FILTER (WHERE state IN ('running', 'queued')) AS unfinished,
+       count(*) FILTER (WHERE run_type = 'manual') AS manual,
+       count(*) - count(DISTINCT run_id) AS repeated_run_ids,
+       avg(epoch_us(end_date) / 1e6 - epoch_us(start_date) / 1e6) AS avg_duration_s,
+       max(epoch_us(end_date) / 1e6 - epoch_us(start_date) / 1e6) AS max_duration_s
+FROM dag_runs GROUP BY dag_id
+"""

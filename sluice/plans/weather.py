@@ -151,6 +151,25 @@ def live_weather_lookup(spark: SparkSession, tables_dir: str, n: int = 25, seed:
                           *[fields[c].alias(c) for c in FLAT_COLUMNS])
 
 
+def weather_run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hourly run: cities asked, cities answered, attempts, failures by kind,
+    repeated answers and late requests -- the lookup's health over time."""
+    rows = responses(spark, tables_dir)
+    ok = F.col("status") == 200
+    per_run = rows.groupBy("run_ts").agg(
+        F.count_distinct("city_id").alias("cities"),
+        F.count_distinct(F.when(ok, F.col("city_id"))).alias("cities_answered"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(~ok, F.lit(1))).alias("failed_attempts"),
+        F.count(F.when(F.col("status") == 429, F.lit(1))).alias("throttled"),
+        F.count(F.when(F.col("status") >= 500, F.lit(1))).alias("server_errors"),
+        F.count(F.when(F.col("requested_at") >= F.col("run_ts") + F.expr("INTERVAL 1 HOUR"), F.lit(1)))
+        .alias("late_requests"))
+    repeats = (rows.groupBy("run_ts", "city_id", "attempt", "body").agg(F.count(F.lit(1)).alias("_k"))
+               .groupBy("run_ts").agg(F.sum(F.col("_k") - 1).cast("bigint").alias("repeated_answers")))
+    return per_run.join(repeats, "run_ts")
+
+
 # --- the city list -----------------------------------------------------------------
 
 def city_columns_read(spark: SparkSession, tables_dir: str,
@@ -264,3 +283,18 @@ FROM req JOIN ans_pos ON ans_pos.batch = req.batch AND ans_pos.pos = req.pos
 """
 
 CITIES_SQL = "SELECT * FROM world_cities"
+
+RUN_HEALTH_SQL = """
+WITH reps AS (
+  SELECT run_ts, sum(k - 1)::BIGINT AS repeated_answers
+  FROM (SELECT run_ts, city_id, attempt, body, count(*) AS k FROM weather_responses GROUP BY ALL)
+  GROUP BY run_ts)
+SELECT w.run_ts, count(DISTINCT city_id) AS cities,
+       count(DISTINCT city_id) FILTER (WHERE status = 200) AS cities_answered,
+       count(*) AS attempts, count(*) FILTER (WHERE status <> 200) AS failed_attempts,
+       count(*) FILTER (WHERE status = 429) AS throttled, count(*) FILTER (WHERE status >= 500) AS server_errors,
+       count(*) FILTER (WHERE requested_at >= w.run_ts + INTERVAL 1 HOUR) AS late_requests,
+       reps.repeated_answers
+FROM weather_responses w JOIN reps USING (run_ts)
+GROUP BY w.run_ts, reps.repeated_answers
+"""

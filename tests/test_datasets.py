@@ -17,11 +17,23 @@ from tests.oracle import assert_same, duck
     (D.latest_run_objects, D.LATEST_RUN_SQL),
     (D.run_objects_gathered, D.RUN_OBJECTS_SQL),
     (D.run_pages_pick, D.RUN_PAGES_PICK_SQL),
+    (D.run_landing_audit, D.RUN_AUDIT_SQL),
 ])
 def test_matches_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
+@pytest.mark.parametrize("job, sql", [
+    (D.bucket_listing, D.BUCKET_LISTING_SQL),
+    (D.dataset_complete_runs, D.COMPLETE_RUNS_SQL),
+    (D.run_objects_gathered, D.RUN_OBJECTS_SQL),
+    (D.run_pages_pick, D.RUN_PAGES_PICK_SQL),
+    (D.run_landing_audit, D.RUN_AUDIT_SQL),
+])
+def test_matches_sql_on_odd_rows(spark, odd_tables, job, sql):
+    assert_same(job(spark, odd_tables), duck(odd_tables), sql)
+
+
 def _entries(spark, rows):
     return spark.createDataFrame(rows, "object_id BIGINT, bucket STRING, object_key STRING, size_bytes BIGINT, "
                                        "modified_at TIMESTAMP, producer STRING, run_ts TIMESTAMP, "

@@ -19,6 +19,7 @@ def test_interval_jobs_match_sql(spark, tables):
     assert_same(schedules.manual_run_intervals(spark, tables), con, schedules.MANUAL_INTERVALS_SQL)
     assert_same(schedules.missed_intervals(spark, tables), con, schedules.MISSED_INTERVALS_SQL)
     assert_same(schedules.run_time_labels(spark, tables), con, schedules.RUN_LABELS_SQL)
+    assert_same(schedules.dag_run_summary(spark, tables), con, schedules.DAG_SUMMARY_SQL)
 
 
 def _at(h, m=0, s=0):

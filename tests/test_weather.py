@@ -21,6 +21,7 @@ from tests.oracle import assert_same, duck
     (WE.cities_csv_replace, WE.CITIES_SQL),
     (S.status_classify, S.STATUS_CLASSIFY_SQL),
     (S.status_sensor_wait, S.SENSOR_WAIT_SQL),
+    (WE.weather_run_health, WE.RUN_HEALTH_SQL),
 ])
 def test_matches_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), duck(tables), sql)
