@@ -29,6 +29,15 @@ def publish_key(job: str, iso: str) -> str:
     return f"{job}/{iso}.csv"
 
 
+def storage_path(key: str) -> str:
+    """File-system path of an object key: ``:`` is stored as ``%3A``.
+
+    Hadoop paths cannot hold a colon in a name (HDFS rejects it and listing
+    fails), while keys built from ISO times contain several.
+    """
+    return key.replace(":", "%3A")
+
+
 def request_url(base: str, endpoint: str, params: list[tuple[str, Column | str | int]]) -> Column:
     """``base + endpoint + '?' + k=v&...`` with names and values percent-encoded.
 
