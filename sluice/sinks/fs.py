@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job wrote in the same run (recursive)."""
     fs, hpath = _fs_and_path(spark, path)

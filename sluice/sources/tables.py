@@ -64,12 +64,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table's file as a stream of new rows, in file order.
+    """Read a table as a stream of new rows, in file order.
 
-    The table folder holds one file per table, so the stream watches the folder
-    and keeps only this table's file name.
+    A table stored as a folder (``{name}.parquet/`` holding part files) is
+    streamed file by file; a table stored as one file is picked out of the
+    tables folder by name.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    from sluice.sinks import fs
+
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    path = table_path(tables_dir, name)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

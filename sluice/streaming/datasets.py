@@ -26,7 +26,8 @@ def consume_updates(entries: DataFrame, bucket: str, prefix: str) -> DataFrame:
 
 
 def dataset_triggered_consumer(spark: SparkSession, tables_dir: str, bucket: str = "datasets", prefix: str = "",
-                               output: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                               output: str | None = None, checkpoint: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Handle every new entry of the bucket once; a restart resumes from the checkpoint."""
     base = fresh_folder(spark, "dataset_consumer")
     output = output or f"{base}/handled"
@@ -35,7 +36,7 @@ def dataset_triggered_consumer(spark: SparkSession, tables_dir: str, bucket: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
 
-    updates = consume_updates(stream_table(spark, tables_dir, "landed_objects"), bucket, prefix)
+    updates = consume_updates(stream_table(spark, tables_dir, "landed_objects", max_files_per_trigger), bucket, prefix)
     run_to_end(updates.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
     from sluice.sinks import fs
 

@@ -28,13 +28,13 @@ def closed_interval_counts(ratings: DataFrame, every: str = "1 hour", lateness:
 
 def ratings_interval_stream(spark: SparkSession, tables_dir: str, every: str = "1 hour",
                             lateness: str = "4 days", output: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
+                            checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly rating counts from ratings read as a stream; each closed interval is
     appended once.  Rerunning with the same checkpoint resumes without repeats."""
     base = fresh_folder(spark, "ratings_intervals")
     output = output or f"{base}/out"
     checkpoint = checkpoint or f"{base}/_checkpoint"
-    append_files(closed_interval_counts(stream_table(spark, tables_dir, "ratings"), every, lateness),
+    append_files(closed_interval_counts(stream_table(spark, tables_dir, "ratings", max_files_per_trigger), every, lateness),
                  output, checkpoint)
     return spark.read.schema(INTERVAL_SCHEMA).parquet(output)
 
@@ -61,12 +61,12 @@ def movie_totals_upsert(spark: SparkSession, films: DataFrame, table: VersionedT
 
 
 def movie_rating_upsert_stream(spark: SparkSession, tables_dir: str, table_root: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-movie rating totals kept current from ratings read as a stream."""
     base = fresh_folder(spark, "movie_totals")
     table = VersionedTable(table_root or f"{base}/table", TOTALS_SCHEMA)
     checkpoint = checkpoint or f"{base}/_checkpoint"
-    ratings = stream_table(spark, tables_dir, "ratings").where(
+    ratings = stream_table(spark, tables_dir, "ratings", max_files_per_trigger).where(
         F.col("movieId").isNotNull() & F.col("rating").isNotNull())
     totals = rel.rating_sums(ratings)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -95,10 +95,11 @@ def sensor_outcome_stream(polls: DataFrame, timeout: float = 600.0, lateness: st
 
 
 def status_sensor_stream(spark: SparkSession, tables_dir: str, timeout: float = 600.0,
-                         output: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                         output: str | None = None, checkpoint: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Each sensor run's first success or timeout, from polls read as a stream."""
     base = fresh_folder(spark, "sensor_outcomes")
     output = output or f"{base}/out"
     checkpoint = checkpoint or f"{base}/_checkpoint"
-    append_files(sensor_outcome_stream(stream_table(spark, tables_dir, "status_polls"), timeout), output, checkpoint)
+    append_files(sensor_outcome_stream(stream_table(spark, tables_dir, "status_polls", max_files_per_trigger), timeout), output, checkpoint)
     return spark.read.schema(OUTCOME_SCHEMA).parquet(output)

@@ -36,12 +36,12 @@ def weather_upsert(spark: SparkSession, cities: DataFrame, table: VersionedTable
 
 
 def weather_latest_stream(spark: SparkSession, tables_dir: str, table_root: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest successful reading per listed city, upserted per micro-batch."""
     base = fresh_folder(spark, "weather_latest")
     table = VersionedTable(table_root or f"{base}/table", OUTPUT_SCHEMA)
     checkpoint = checkpoint or f"{base}/_checkpoint"
-    answers = latest_answers(stream_table(spark, tables_dir, "weather_responses"))
+    answers = latest_answers(stream_table(spark, tables_dir, "weather_responses", max_files_per_trigger))
     writer = (answers.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(weather_upsert(spark, read_table(spark, tables_dir, "world_cities"), table)))
     run_to_end(writer)
