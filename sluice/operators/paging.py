@@ -14,12 +14,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 # Rows per value range when positions are assigned; a range is sorted by one task.
 ROWS_PER_RANGE = 1_000_000
 MIN_ROWS_PER_RANGE = 10_000
 MAX_RANGES = 1024
+# Relative rank error of the quantile sketch: 1 / accuracy.
+QUANTILE_ACCURACY = 100_000
 
 
 def _range_index(key: Column, bounds: Sequence) -> Column:
@@ -37,27 +38,30 @@ def _range_index(key: Column, bounds: Sequence) -> Column:
     return F.when(key.isNull(), F.lit(0)).otherwise(build(0, len(bounds)))
 
 
-def key_ranges(df: DataFrame, key: str, rows: int | None = None) -> list:
+def key_ranges(df: DataFrame, key: str) -> list:
+    """Range boundaries of ``key``; see :func:`key_ranges_and_count`."""
+    return key_ranges_and_count(df, key)[0]
+
+
+def key_ranges_and_count(df: DataFrame, key: str) -> tuple[list, int]:
     """Range boundaries of ``key`` chosen from approximate quantiles.
 
-    The boundaries are fixed once per job, so every later pass puts a row into
-    the same range.
+    One aggregation pass gives the row count and a fixed grid of quantiles;
+    the number of ranges is then chosen from the count and the boundaries are
+    taken from the grid.  They are fixed once per job, so every later pass
+    puts a row into the same range.  The quantiles have the key's own type, so
+    rows are compared exactly.
     """
-    if rows is None:
-        rows = df.count()
-    # Enough ranges to bound each task's sort, and at least one per core once
-    # the table is big enough for parallel numbering to pay off.
+    grid = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    stats = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(key, grid, QUANTILE_ACCURACY).alias("q")).first()
+    rows = int(stats["n"])
     parallel = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_RANGE))
     n_ranges = max(1, min(MAX_RANGES, max(math.ceil(rows / ROWS_PER_RANGE), parallel)))
-    if n_ranges == 1 or rows == 0:
-        return []
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = df.approxQuantile(key, probs, 1.0 / (4 * n_ranges))
-    if isinstance(df.schema[key].dataType, IntegralType):
-        # Integral keys get integral bounds, so rows are compared exactly
-        # rather than through a lossy cast to double.
-        cuts = [math.floor(c) for c in cuts]
-    return sorted(set(cuts))
+    if n_ranges == 1 or not stats["q"]:
+        return [], rows
+    cuts = [stats["q"][round(i * MAX_RANGES / n_ranges) - 1] for i in range(1, n_ranges)]
+    return sorted(set(c for c in cuts if c is not None)), rows
 
 
 def assign_positions(df: DataFrame, key: str, position: str = "position",

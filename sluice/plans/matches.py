@@ -59,8 +59,7 @@ def match_scores_paged_copy(spark: SparkSession, tables_dir: str, size: int = 80
     """
     target = target or fresh_folder(spark, "match_scores_copy")
     df = matches(spark, tables_dir)
-    n = df.count()
-    bounds = paging.key_ranges(df, "match_id", rows=n)
+    bounds, n = paging.key_ranges_and_count(df, "match_id")
     positioned = paging.assign_positions(df, "match_id", bounds=bounds)
     pages = positioned.withColumn("page", F.expr(f"position div {int(size)}")).drop("position")
     pages.write.mode("overwrite").parquet(target)
