@@ -71,3 +71,26 @@ def test_consumer_over_batches(spark, tables, split_tables, tmp_path):
                                         checkpoint=str(tmp_path / "c"), max_files_per_trigger=1)
     assert_same(out, duck(tables), SD.CONSUMER_SQL)
     assert len(os.listdir(tmp_path / "o")) >= PARTS
+
+
+def test_runs_are_released_once_after_their_manifest(spark, tables, split_tables, tmp_path):
+    from sluice.plans import datasets as D
+
+    released = SD.complete_runs_stream(spark, split_tables, output=str(tmp_path / "o"),
+                                       checkpoint=str(tmp_path / "c"), max_files_per_trigger=1)
+    rows = released.collect()
+    runs = {(r["producer"], r["run_ts"]) for r in rows}
+    complete = {(r["producer"], r["run_ts"]) for r in D.complete_runs(D.listing(spark, tables)).collect()}
+    assert runs and runs <= complete
+    assert len(rows) == len({(r["producer"], r["run_ts"], r["object_key"]) for r in rows})
+    # Runs whose keys belong to them alone release exactly the batch job's objects.
+    batch = D.dataset_complete_runs(spark, tables).where(F.col("producer").startswith("counts_per_year"))
+    want = {}
+    for r in batch.collect():
+        want.setdefault((r["producer"], r["run_ts"]), set()).add(r["object_key"])
+    for run in runs:
+        if run in want:
+            assert {r["object_key"] for r in rows if (r["producer"], r["run_ts"]) == run} == want[run]
+    again = SD.complete_runs_stream(spark, split_tables, output=str(tmp_path / "o"),
+                                    checkpoint=str(tmp_path / "c"), max_files_per_trigger=1)
+    assert again.count() == len(rows)
