@@ -35,9 +35,39 @@ def build_session(master: str | None = None, app_name: str = "sluice",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not _is_local(spark):
+        ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> str:
+    """Make ``sluice`` importable on executors (pandas functions refer to it).
+
+    The package is zipped in memory, written once under the shared folder
+    (named by its content hash) and added with ``addPyFile``.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    from sluice.sinks import fs
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in sorted(os.walk(package_dir)):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    data = buffer.getvalue()
+    path = f"{shared_root(spark)}/sluice/pkg-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    if not fs.exists(spark, path):
+        fs.write_bytes(spark, path, data)
+    spark.sparkContext.addPyFile(path)
+    return path
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -35,13 +35,18 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it: write a new file, then rename it over."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file, replacing it: write a new file, then rename it over."""
     import uuid
 
     fs, hpath = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
+    out.write(bytearray(data))
     out.close()
     if fs.exists(hpath):
         # Rename does not overwrite on every file system; the old pointer is
