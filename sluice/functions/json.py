@@ -74,7 +74,7 @@ def json_array_length(body: Column | str) -> Column:
 
 
 def flatten_weather(body: Column | str) -> dict[str, Column]:
-    """Flattened weather fields of an answer body (F4).
+    """Flattened weather fields of an answer body.
 
     The body is unwrapped once when it was encoded twice.  Missing fields and an
     empty ``weather`` array give NULL instead of failing.

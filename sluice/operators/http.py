@@ -91,7 +91,7 @@ class HttpClient:
 
 
 def fetch_with_retry(requests: DataFrame, client: HttpClient, url: str = "url", body: str | None = None) -> DataFrame:
-    """Send the request of every row and append ``status, body, attempts, error`` (X3, J3).
+    """Send the request of every row and append ``status, body, attempts, error``.
 
     The input columns travel with the outcome.  At most ``partitions x
     concurrency`` requests are in flight.

@@ -33,7 +33,7 @@ def interval_start(ts: Column, every: timedelta | int) -> Column:
 
 
 def interval_aggregate(df: DataFrame, ts: str, every: timedelta | int, aggs: list[Column]) -> DataFrame:
-    """Aggregate rows per tumbling interval; ``logical_date`` is the start (T1)."""
+    """Aggregate rows per tumbling interval; ``logical_date`` is the start."""
     step = _seconds(every)
     start = interval_start(F.col(ts), step)
     out = (df.where(F.col(ts).isNotNull())
@@ -46,7 +46,7 @@ def interval_aggregate(df: DataFrame, ts: str, every: timedelta | int, aggs: lis
 
 def trailing_interval(df: DataFrame, ts: str, every: timedelta | int, lookback: timedelta | int,
                       aggs: list[Column]) -> DataFrame:
-    """Aggregate, for each tick ``t`` (a multiple of ``every``), the rows in ``[t - lookback, t)`` (T2)."""
+    """Aggregate, for each tick ``t`` (a multiple of ``every``), the rows in ``[t - lookback, t)``."""
     step, back = _seconds(every), _seconds(lookback)
     if back > step or back < 0:
         raise ValueError("lookback must lie between 0 and every")
@@ -71,7 +71,7 @@ def in_blackout(ts: Column, gap: tuple[int, int] = BLACKOUT_GAP) -> Column:
 
 def blackout_intervals(df: DataFrame, ts: str, aggs: list[Column], start=None, end=None,
                        gap: tuple[int, int] = BLACKOUT_GAP) -> DataFrame:
-    """Hourly intervals with an afternoon gap, bounded by ``start`` and ``end`` (T3)."""
+    """Hourly intervals with an afternoon gap, bounded by ``start`` and ``end``."""
     rows = df.where(F.col(ts).isNotNull())
     hour = F.date_trunc("hour", F.col(ts))
     if start is not None:
@@ -86,7 +86,7 @@ def blackout_intervals(df: DataFrame, ts: str, aggs: list[Column], start=None, e
 
 
 def adhoc_interval_start(trigger: Column, gap: tuple[int, int] = BLACKOUT_GAP) -> Column:
-    """Start of the interval of a manual trigger (T4).
+    """Start of the interval of a manual trigger.
 
     In the gap hours 12 to 17 the interval starts at 12 o'clock plus the
     trigger's minutes and seconds; otherwise it is the hour ending at the trigger.
@@ -125,13 +125,13 @@ def expected_intervals(spark: SparkSession, start, end, every: timedelta, lookba
 
 
 def missing_intervals(expected: DataFrame, done: DataFrame) -> DataFrame:
-    """Expected intervals without a finished run (T5), via an anti join."""
+    """Expected intervals without a finished run, via an anti join."""
     return expected.join(done, ["data_interval_start", "data_interval_end"], "left_anti")
 
 
 def ready_intervals(updates: DataFrame, group: Column, source: str, required: list[str],
                     start: str, end: str, updated: str) -> DataFrame:
-    """Groups in which every required source has an update, with their span (T8)."""
+    """Groups in which every required source has an update, with their span."""
     counted = updates.where(F.col(source).isin(required))
     return (counted.groupBy(group.alias("hour"))
             .agg(F.count_distinct(source).alias("producers"),

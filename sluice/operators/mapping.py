@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 
 def map_rows(df: DataFrame, fn: Callable[..., pd.DataFrame], schema: str, **constants) -> DataFrame:
-    """Apply ``fn(batch, **constants)`` to every record batch (X1).
+    """Apply ``fn(batch, **constants)`` to every record batch.
 
     ``fn`` receives a pandas frame of input rows and returns a frame with the
     ``schema`` columns, one result per element.
@@ -32,7 +32,7 @@ def map_rows(df: DataFrame, fn: Callable[..., pd.DataFrame], schema: str, **cons
 
 def map_batches(df: DataFrame, batch: str, steps: Sequence[Callable[[pd.DataFrame], pd.DataFrame]],
                 schema: str) -> DataFrame:
-    """Run a chain of functions on each batch group; any number of rows out (X2)."""
+    """Run a chain of functions on each batch group; any number of rows out."""
     steps = list(steps)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -66,7 +66,7 @@ def key_ranges_and_count(df: DataFrame, key: str) -> tuple[list, int]:
 
 def assign_positions(df: DataFrame, key: str, position: str = "position",
                      bounds: Sequence | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Add the 0-based position of each row in ``key`` order (W2).
+    """Add the 0-based position of each row in ``key`` order.
 
     Rows with equal keys get distinct consecutive positions (in ``tiebreak``
     order, otherwise any order).  NULL keys come first.
@@ -96,7 +96,7 @@ def assign_batches(df: DataFrame, key: str, size: int, batch: str = "batch",
 
 
 def plan_pages(counts: DataFrame, size: int, n: str = "row_count") -> DataFrame:
-    """Page ranges for a row count: ``ceil(n / size)`` pages (L2).
+    """Page ranges for a row count: ``ceil(n / size)`` pages.
 
     ``batch_end`` is exclusive and not clamped to ``n``; a count of 0 gives no
     pages.  ``counts`` holds one row per table to plan.
@@ -111,7 +111,7 @@ def plan_pages(counts: DataFrame, size: int, n: str = "row_count") -> DataFrame:
 
 
 def page_slice(df: DataFrame, key: str, start: int, limit: int, position: str | None = None) -> DataFrame:
-    """Rows at positions ``[start, start + limit)`` in ``key`` order (L1).
+    """Rows at positions ``[start, start + limit)`` in ``key`` order.
 
     The range sizes are counted first (a scan of the key column only); only the
     ranges that overlap the page are then read, with their key bounds pushed
@@ -153,7 +153,7 @@ def page_slice(df: DataFrame, key: str, start: int, limit: int, position: str |
 
 
 def sample_exact(df: DataFrame, n: int, key: str, seed: int | None = None) -> DataFrame:
-    """Exactly ``n`` distinct rows without replacement (L4).
+    """Exactly ``n`` distinct rows without replacement.
 
     With a seed the draw orders rows by a hash of ``(seed, key)``, which does not
     depend on partitioning; 0 is a valid seed.  Asking for more rows than exist
@@ -173,7 +173,7 @@ def sample_exact(df: DataFrame, n: int, key: str, seed: int | None = None) -> Da
 
 def chunk_records(df: DataFrame, key: str, size: int, record_columns: Sequence[str],
                   batch: str = "batch", name: str = "records") -> DataFrame:
-    """Pack rows into arrays of at most ``size`` records in ``key`` order (L3)."""
+    """Pack rows into arrays of at most ``size`` records in ``key`` order."""
     batched = assign_batches(df, key, size, batch=batch)
     record = F.struct(*[F.col(f"`{c}`") for c in record_columns])
     return (batched.groupBy(batch)

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 
 def project_rename(df: DataFrame, mapping: dict[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
-    """Select, reorder and rename: ``{source: target}`` in output order (P1)."""
+    """Select, reorder and rename: ``{source: target}`` in output order."""
     items = mapping.items() if isinstance(mapping, dict) else mapping
     return df.select(*[F.col(src).alias(dst) for src, dst in items])
 
 
 def select_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Project a column list given at run time, in the order given (P2).
+    """Project a column list given at run time, in the order given.
 
     ``None`` keeps every column in table order.  An unknown name fails before
     any row is read.
@@ -39,12 +39,12 @@ def available_columns(df: DataFrame) -> list[str]:
 
 
 def stamp_run(df: DataFrame, **constants) -> DataFrame:
-    """Add constant columns such as the logical date to every row (P3)."""
+    """Add constant columns such as the logical date to every row."""
     return df.withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
 def filter_by_keys(df: DataFrame, column: str, values: Iterable, keep: bool) -> DataFrame:
-    """Keep or remove rows whose ``column`` is in ``values`` (P4).
+    """Keep or remove rows whose ``column`` is in ``values``.
 
     Removal follows SQL ``DELETE`` semantics: a row whose condition is unknown
     (NULL key) is not deleted.
@@ -57,13 +57,13 @@ def filter_by_keys(df: DataFrame, column: str, values: Iterable, keep: bool) ->
 
 
 def classify_status(code: Column | str, low: int = 200, high: int = 208) -> Column:
-    """Success flag: the status code lies in ``[low, high]`` (P5)."""
+    """Success flag: the status code lies in ``[low, high]``."""
     code = F.col(code) if isinstance(code, str) else code
     return code.between(low, high)
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], pick: str) -> DataFrame:
-    """One row per key: the least non-NULL ``pick`` value survives (W1).
+    """One row per key: the least non-NULL ``pick`` value survives.
 
     Written as an aggregate rather than ``row_number() = 1`` so that partial
     aggregation bounds the work per key even when one key repeats very often.
@@ -88,7 +88,7 @@ def _mean(sum_col: Column, n_col: Column) -> Column:
 
 
 def rating_summary(films: DataFrame, ratings: DataFrame, run) -> DataFrame:
-    """Average and count per stored movie row, duplicates inflating the count (A3).
+    """Average and count per stored movie row, duplicates inflating the count.
 
     Each stored copy of a movie joins its ratings again, so a row stored k times
     counts k times; a retitled copy is its own group.  The ratings are summed
@@ -107,7 +107,7 @@ def rating_summary(films: DataFrame, ratings: DataFrame, run) -> DataFrame:
 
 
 def rating_snapshot(films: DataFrame, ratings: DataFrame, run) -> DataFrame:
-    """Average and count per movie ``(id, imdbId)`` after deduplication (A4).
+    """Average and count per movie ``(id, imdbId)`` after deduplication.
 
     Films are reduced to one row per ``(id, imdbId)`` and ratings to one row per
     movie id before the join, so the join sees at most one row per key on each
@@ -124,17 +124,17 @@ def rating_snapshot(films: DataFrame, ratings: DataFrame, run) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``GROUP BY`` every selected column with no aggregate (A5); NULL equals NULL."""
+    """``GROUP BY`` every selected column with no aggregate; NULL equals NULL."""
     return (df.select(*columns) if columns else df).distinct()
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
-    """One row with the number of rows, NULLs included (A1)."""
+    """One row with the number of rows, NULLs included."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
 def reconcile_counts(source: DataFrame, sink: DataFrame) -> DataFrame:
-    """Source and sink row counts and their difference, as one row (A2)."""
+    """Source and sink row counts and their difference, as one row."""
     # One pass over each side: tag rows by side, then a single global sum.
     tagged = (source.select(F.lit(1).alias("_src"), F.lit(0).alias("_dst"))
               .unionByName(sink.select(F.lit(0).alias("_src"), F.lit(1).alias("_dst"))))
@@ -144,17 +144,17 @@ def reconcile_counts(source: DataFrame, sink: DataFrame) -> DataFrame:
 
 
 def map_sum(df: DataFrame, value: Column, name: str = "total") -> DataFrame:
-    """Sum of an expression over all rows, 0 for no rows or only NULLs (A8)."""
+    """Sum of an expression over all rows, 0 for no rows or only NULLs."""
     return df.agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name))
 
 
 def count_per_group(df: DataFrame, groups: Sequence[str], key: str, name: str = "fires") -> DataFrame:
-    """Rows per ``(groups..., key)``, NULL keys left out (A6)."""
+    """Rows per ``(groups..., key)``, NULL keys left out."""
     return df.where(F.col(key).isNotNull()).groupBy(*groups, key).agg(F.count(F.lit(1)).alias(name))
 
 
 def totals_with_grand_total(counts: DataFrame, key: str, value: str, name: str = "fires") -> DataFrame:
-    """Per-key sums plus one total row with ``key`` NULL and ``is_total`` true (A7).
+    """Per-key sums plus one total row with ``key`` NULL and ``is_total`` true.
 
     The total is a global aggregate, so it exists -- as 0 -- even for no input,
     which a ``rollup`` would not give.
@@ -169,7 +169,7 @@ def totals_with_grand_total(counts: DataFrame, key: str, value: str, name: str =
 
 def gather_ordered(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column | str,
                    name: str) -> DataFrame:
-    """Collect one value per row into a list per group, in ``order``, NULLs last (A9).
+    """Collect one value per row into a list per group, in ``order``, NULLs last.
 
     Meant for bounded groups (a page, a batch, one run's objects); the list is
     built from sorted structs so that the order does not depend on shuffles.
@@ -186,7 +186,7 @@ def gather_ordered(df: DataFrame, groups: Sequence[str], order: Sequence[str], v
 
 
 def latest_per_group(df: DataFrame, group: str, order: str) -> DataFrame:
-    """Rows whose ``order`` equals the greatest value of their group (W3).
+    """Rows whose ``order`` equals the greatest value of their group.
 
     The maxima are a partial aggregate with one row per group; the rows are then
     kept by a semi join on ``(group, order)``, which spreads a large group over
@@ -197,7 +197,7 @@ def latest_per_group(df: DataFrame, group: str, order: str) -> DataFrame:
 
 
 def union_parts(*dfs: DataFrame) -> DataFrame:
-    """Concatenate frames by column name, keeping duplicates (U1)."""
+    """Concatenate frames by column name, keeping duplicates."""
     if not dfs:
         raise ValueError("union_parts needs at least one frame")
     out = dfs[0]

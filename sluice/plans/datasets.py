@@ -122,7 +122,7 @@ def run_landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         "missing_pages", F.coalesce(F.col("highest_page") + 1 - F.col("pages"), F.lit(0)).cast("bigint"))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 RUN_AUDIT_SQL = """
 SELECT producer, run_ts,

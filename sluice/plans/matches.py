@@ -90,7 +90,7 @@ def map_rows_fixed_args(spark: SparkSession, tables_dir: str, bonus: int = 42, s
                     "match_id BIGINT, value BIGINT", bonus=bonus, scale=scale)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 MATCHES_TYPED_SQL = """
 SELECT * EXCLUDE ("Date"), CAST(strptime("Date", '%d/%m/%Y') AS TIMESTAMP) AS match_date

@@ -87,7 +87,7 @@ def movie_table(spark: SparkSession, tables_dir: str, root: str | None = None) -
 
 
 def compact_movies(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    """Rewrite the movie table as its distinct rows (K4): a new version, then a switch."""
+    """Rewrite the movie table as its distinct rows: a new version, then a switch."""
     table.replace(rel.distinct_rows(table.read(spark)))
     return table.read(spark)
 
@@ -240,7 +240,7 @@ def movie_snapshot_backfill(spark: SparkSession, tables_dir: str, catchup: bool
             .where(F.col("run_id").isin(ids)).drop("run_id"))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 RATING_SNAPSHOT_SQL = """
 SELECT m.id, m.imdbId AS imdb_id, m.title AS movie_title,

@@ -116,7 +116,7 @@ def run_time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
                        format_run_time("logical_date", "plain").alias("plain"))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 RATINGS_HOURLY_SQL = """
 SELECT to_timestamp("timestamp" - "timestamp" % 3600) AS logical_date,

@@ -34,7 +34,7 @@ def status_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_outcomes(df: DataFrame, timeout: float = 600.0) -> DataFrame:
-    """First success within ``timeout`` seconds of each run's first poke (T9, batch form).
+    """First success within ``timeout`` seconds of each run's first poke.
 
     One aggregation per run: the least poll time and the earliest success
     (ties: lowest poke, then lowest poll id).  If even the earliest success is
@@ -59,7 +59,7 @@ def status_sensor_wait(spark: SparkSession, tables_dir: str, timeout: float = 60
     return sensor_outcomes(polls(spark, tables_dir), timeout)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 STATUS_CLASSIFY_SQL = """
 SELECT poll_id, run_id, status_code, status_code BETWEEN 200 AND 208 AS ok,

@@ -205,7 +205,7 @@ def cities_csv_replace(spark: SparkSession, tables_dir: str, target: str | None
     return sources.read_csv(spark, target, SCHEMAS["world_cities"])
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 _FLAT = """
   json_extract_string(b, '$.weather[0].description') AS weather_descr,

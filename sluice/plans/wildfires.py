@@ -97,12 +97,12 @@ def csv_inferred_read(spark: SparkSession, tables_dir: str, run=DEFAULT_RUN, siz
 # --- counts per year ------------------------------------------------------------
 
 def partial_year_counts(df: DataFrame) -> DataFrame:
-    """Per page and year, the number of fires (NULL years left out) (A6)."""
+    """Per page and year, the number of fires (NULL years left out)."""
     return rel.count_per_group(df, ["page"], "FIRE_YEAR", "fires")
 
 
 def with_counts_json(partials: DataFrame) -> DataFrame:
-    """Attach each page's counts as the JSON object ``{"year": count, ...}`` (F6)."""
+    """Attach each page's counts as the JSON object ``{"year": count, ...}``."""
     per_page = (partials.groupBy("page")
                 .agg(F.to_json(F.map_from_entries(F.collect_list(
                     F.struct(F.col("FIRE_YEAR").cast("string"), F.col("fires"))))).alias("counts_json")))
@@ -110,7 +110,7 @@ def with_counts_json(partials: DataFrame) -> DataFrame:
 
 
 def merge_count_maps(maps: DataFrame, column: str = "counts_json") -> DataFrame:
-    """Sum JSON year-count maps into year totals and a grand total (A7)."""
+    """Sum JSON year-count maps into year totals and a grand total."""
     entries = maps.select(F.explode(F.from_json(F.col(column), "MAP<STRING, BIGINT>")).alias("year", "fires"))
     counts = entries.select(F.col("year").cast("int").alias("FIRE_YEAR"), "fires")
     return rel.totals_with_grand_total(counts, "FIRE_YEAR", "fires")
@@ -199,7 +199,7 @@ def fire_pages_encode(spark: SparkSession, tables_dir: str, size: int = 5_000,
 
 
 def decode_pages(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Typed rows from JSON array bodies, unwrapping twice-encoded bodies (F5)."""
+    """Typed rows from JSON array bodies, unwrapping twice-encoded bodies."""
     decoded = pages.select("page", F.inline(json_records_decode(F.col("body"), _schema_of(columns))))
     return decoded.select("page", *columns)
 
@@ -256,7 +256,7 @@ def map_batches_chain(spark: SparkSession, tables_dir: str, size: int = 5_000,
     return map_batches(batched, "batch", list(steps), schema)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS rows FROM wildfires"
 

@@ -20,7 +20,7 @@ CSV_WRITE_OPTIONS = {
 
 
 def csv_replace(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Replace the object at ``path`` wholly with ``df`` as CSV (K5).
+    """Replace the object at ``path`` wholly with ``df`` as CSV.
 
     ``single_file`` gathers the rows into one file, as a published object is
     one file; it is meant for bounded outputs such as one run's result.
@@ -30,7 +30,7 @@ def csv_replace(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 
 def csv_write_batches(df: DataFrame, folder: str, batch: str) -> None:
-    """Write one CSV object per batch under ``folder`` (K6), replacing the folder.
+    """Write one CSV object per batch under ``folder``, replacing the folder.
 
     Rows are shuffled by batch so that each batch lands in exactly one file;
     a batch is bounded by its page size, so no task holds more than a page.
@@ -46,7 +46,7 @@ def csv_replace_keys(df: DataFrame, folder: str, key: str) -> None:
 
 
 def json_stage(df: DataFrame, folder: str, batch: str, row_index: str) -> None:
-    """Stage one JSON part per batch in column orientation (K7).
+    """Stage one JSON part per batch in column orientation.
 
     Each part is one object ``{column: {row_index: value}}``.  The batch's rows
     are gathered into maps per column, which is bounded by the batch size.

@@ -19,7 +19,7 @@ def run_folder(target: str, run_id: str) -> str:
 
 
 def snapshot_replace(df: DataFrame, target: str, run_id: str) -> None:
-    """Delete the run's earlier rows and write the new ones (K3)."""
+    """Delete the run's earlier rows and write the new ones."""
     df.write.mode("overwrite").parquet(run_folder(target, run_id))
 
 
@@ -32,7 +32,7 @@ def snapshot_replace_many(df: DataFrame, target: str, run_column: str = RUN_COLU
 
 
 def snapshot_append(df: DataFrame, target: str, run_id: str) -> None:
-    """Add the run's rows without removing anything (K2)."""
+    """Add the run's rows without removing anything."""
     df.write.mode("append").parquet(run_folder(target, run_id))
 
 

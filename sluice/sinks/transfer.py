@@ -1,4 +1,4 @@
-"""Copy a query result into a target table, emptying it first if asked (K1).
+"""Copy a query result into a target table, emptying it first if asked.
 
 Targets are either a file-based :class:`VersionedTable` or a JDBC table.  The
 rows stay typed all the way; there is no CSV export and bulk load in between,

@@ -18,7 +18,7 @@ CSV_READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool = True) -> DataFrame:
-    """Quoted CSV with a header, loaded into the declared columns (S1).
+    """Quoted CSV with a header, loaded into the declared columns.
 
     The schema lists every column of the file in file order.  With
     ``keep_empty_text`` an unquoted empty field is NULL while ``""`` stays
@@ -31,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
 
 
 def csv_read_columns(spark: SparkSession, path: str, schema: str, columns: Sequence[str]) -> DataFrame:
-    """Read named columns only; unknown names fail before any row is read (S2)."""
+    """Read named columns only; unknown names fail before any row is read."""
     names = [f.name for f in StructType.fromDDL(schema).fields]
     unknown = [c for c in columns if c not in names]
     if unknown:
@@ -40,7 +40,7 @@ def csv_read_columns(spark: SparkSession, path: str, schema: str, columns: Seque
 
 
 def csv_read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with column types inferred from the content (S3).
+    """Read CSV with column types inferred from the content.
 
     Inference reads the data an extra time and may type pages differently;
     prefer :func:`read_csv` with a declared schema for production loads.
@@ -50,7 +50,7 @@ def csv_read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def json_parts_scan(spark: SparkSession, folder: str, schema: str, batch: str = "batch") -> DataFrame:
-    """Rows of all staged column-oriented JSON parts under ``folder`` (S8).
+    """Rows of all staged column-oriented JSON parts under ``folder``.
 
     A part is ``{column: {row_index: value}}``; every row index found in any
     column map becomes a row.  A folder with no parts gives an empty result
@@ -72,7 +72,7 @@ def json_parts_scan(spark: SparkSession, folder: str, schema: str, batch: str =
 
 
 def partition_scan(spark: SparkSession, root: str, schema: str, filters: dict[str, object]) -> DataFrame:
-    """Read back one partition of a partitioned CSV folder (S9).
+    """Read back one partition of a partitioned CSV folder.
 
     The filters are on partition columns, so only the matching folders are
     listed and read; a missing partition gives no rows.
@@ -89,7 +89,7 @@ def partition_scan(spark: SparkSession, root: str, schema: str, filters: dict[st
 
 
 def file_inventory(spark: SparkSession, root: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
-    """The files under ``root`` with size and modification time (S10).
+    """The files under ``root`` with size and modification time.
 
     Only metadata is read.  Empty files are left out, as the binary-file
     source does.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jdbc_query_scan(spark: SparkSession, url: str, sql: str, properties: dict[str, str] | None = None,
                     fetch_size: int = 10_000) -> DataFrame:
-    """Rows of ``sql`` run in the source database (S4)."""
+    """Rows of ``sql`` run in the source database."""
     reader = spark.read.format("jdbc").option("url", url).option("query", sql).option("fetchsize", fetch_size)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
@@ -24,7 +24,7 @@ def jdbc_query_scan(spark: SparkSession, url: str, sql: str, properties: dict[st
 
 def jdbc_paged_scan(spark: SparkSession, url: str, table: str, key: str, page_size: int,
                     properties: dict[str, str] | None = None) -> DataFrame:
-    """The whole table read in parallel key ranges of about ``page_size`` rows (S5).
+    """The whole table read in parallel key ranges of about ``page_size`` rows.
 
     The bounds query returns one row; its count sets the number of ranges.
     Rows whose key is NULL are read by the first range, as Spark's JDBC reader

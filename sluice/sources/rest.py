@@ -32,7 +32,7 @@ def _require_ok(fetched: DataFrame, on_error: str) -> DataFrame:
 
 def rest_fetch(requests: DataFrame, schema: str, client: HttpClient, url: str = "url",
                on_error: str = "fail") -> DataFrame:
-    """Rows of the JSON array each request returns (S7).
+    """Rows of the JSON array each request returns.
 
     A failed request fails the job by default (an error body is never parsed as
     data); ``on_error='keep'`` keeps failed requests as rows with their error.
@@ -49,7 +49,7 @@ def rest_fetch(requests: DataFrame, schema: str, client: HttpClient, url: str =
 def rest_paged_scan(spark: SparkSession, base: str, endpoint: str, schema: str, page_size: int,
                     client: HttpClient, count: int | None = None, count_endpoint: str | None = None,
                     pages: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-    """Fetch ``start``/``limit`` pages of an endpoint and decode them into rows (S6).
+    """Fetch ``start``/``limit`` pages of an endpoint and decode them into rows.
 
     The number of pages comes from ``pages``, from a known ``count`` or from
     the answer of ``count_endpoint`` (fetched inside the plan); count and pages

@@ -1,4 +1,4 @@
-"""A consumer triggered by objects landing in a dataset bucket (T6).
+"""A consumer triggered by objects landing in a dataset bucket.
 
 New listing entries are read as a stream.  Whatever is pending when the
 consumer runs is folded into one micro-batch, and each batch's result is
@@ -104,7 +104,7 @@ def _release_fn(grace_s: float, retention_s: float):
 
 def release_complete_runs(entries: DataFrame, lateness: str = "1 day", grace_s: float = 3600.0,
                           retention_s: float = 7 * 86400) -> DataFrame:
-    """Stream form of run release (T7): a run's data objects are emitted once,
+    """Stream form of run release: a run's data objects are emitted once,
     after its manifest has landed and the watermark shows that no page of the
     run can still arrive -- never on a partial set of pages.
 

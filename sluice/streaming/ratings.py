@@ -16,7 +16,7 @@ TOTALS_SCHEMA = "id BIGINT, imdb_id STRING, movie_title STRING, avg_rating DOUBL
 
 
 def closed_interval_counts(ratings: DataFrame, every: str = "1 hour", lateness: str = "4 days") -> DataFrame:
-    """Streaming counts per tumbling interval, emitted once the watermark closes it (T1)."""
+    """Streaming counts per tumbling interval, emitted once the watermark closes it."""
     events = (ratings.where(F.col("timestamp").isNotNull())
               .select(F.timestamp_seconds("timestamp").alias("ts"), "rating")
               .withWatermark("ts", lateness))
@@ -75,7 +75,7 @@ def movie_rating_upsert_stream(spark: SparkSession, tables_dir: str, table_root:
     return table.read(spark)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 MOVIE_TOTALS_SQL = """
 SELECT m.id, m.imdbId AS imdb_id, m.title AS movie_title,

@@ -1,4 +1,4 @@
-"""Sensor outcomes from polls read as a stream (T9, streaming form).
+"""Sensor outcomes from polls read as a stream.
 
 Each run's state holds its first poke time and its best success so far.  The
 outcome is emitted when the watermark passes the point after which no poll

@@ -48,7 +48,7 @@ def weather_latest_stream(spark: SparkSession, tables_dir: str, table_root: str
     return table.read(spark)
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 WEATHER_LATEST_SQL = """
 WITH best AS (

@@ -29,7 +29,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def tables(data_root) -> str:
-    """The sf0.01 tables: the scale the reference SQL is compared at."""
+    """The sf0.01 tables: the scale the expected-result SQL is compared at."""
     return os.path.join(data_root, "sf0.01")
 
 

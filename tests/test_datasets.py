@@ -1,4 +1,4 @@
-"""Listing jobs against reference SQL, plus the completeness rule on made-up entries."""
+"""Listing jobs against expected-result SQL, plus the completeness rule on made-up entries."""
 
 from __future__ import annotations
 
@@ -35,6 +35,7 @@ def test_matches_sql_on_odd_rows(spark, odd_tables, job, sql):
 
 
 def _entries(spark, rows):
+    """Made-up listing entries for the test below."""
     return spark.createDataFrame(rows, "object_id BIGINT, bucket STRING, object_key STRING, size_bytes BIGINT, "
                                        "modified_at TIMESTAMP, producer STRING, run_ts TIMESTAMP, "
                                        "batch_index INT, row_count BIGINT, kind STRING")

@@ -1,4 +1,4 @@
-"""Match jobs against reference SQL, plus quarantine and paging laws."""
+"""Match jobs against expected-result SQL, plus quarantine and paging laws."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Movie catalogue jobs against reference SQL, plus the snapshot laws."""
+"""Movie catalogue jobs against expected-result SQL, plus the snapshot laws."""
 
 from __future__ import annotations
 
@@ -47,10 +47,12 @@ def test_backfill_matches_sql(spark, tables):
 
 
 def _films(spark, rows):
+    """Made-up movie rows for the tests below."""
     return spark.createDataFrame(rows, "id BIGINT, imdbId STRING, title STRING")
 
 
 def _ratings(spark, rows):
+    """Made-up rating rows for the tests below."""
     return spark.createDataFrame(rows, "userId BIGINT, movieId BIGINT, rating FLOAT, timestamp BIGINT")
 
 

@@ -1,4 +1,4 @@
-"""Interval jobs against reference SQL and the recorded schedule examples."""
+"""Interval jobs against expected-result SQL and the recorded schedule examples."""
 
 from __future__ import annotations
 

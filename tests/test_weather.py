@@ -1,4 +1,4 @@
-"""Weather and sensor jobs against reference SQL, plus HTTP retries through a local transport."""
+"""Weather and sensor jobs against expected-result SQL, plus HTTP retries through a local transport."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Fire register jobs against reference SQL, plus paging and JSON laws."""
+"""Fire register jobs against expected-result SQL, plus paging and JSON laws."""
 
 from __future__ import annotations
 
