@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # Schema of the parts of a weather answer the jobs read.
 WEATHER_BODY_SCHEMA = (
@@ -26,40 +26,13 @@ def unwrap_once(body: Column | str) -> Column:
 
 
 def json_records_decode(body: Column | str, schema: StructType | str) -> Column:
-    """A JSON array of objects as ``ARRAY<STRUCT>``; use with ``inline`` to get rows."""
-    if isinstance(schema, StructType):
-        schema = schema.simpleString()
-    return F.from_json(unwrap_once(body), f"ARRAY<STRUCT<{_struct_body(schema)}>>")
+    """A JSON array of objects as ``ARRAY<STRUCT>``; use with ``inline`` to get rows.
 
-
-def _struct_body(schema: str) -> str:
-    schema = schema.strip()
-    if schema.lower().startswith("struct<") and schema.endswith(">"):
-        return schema[7:-1]
-    # "a BIGINT, b STRING" -> "a: BIGINT, b: STRING"
-    parts = []
-    depth = 0
-    current = ""
-    for ch in schema:
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(current.strip())
-            current = ""
-        else:
-            current += ch
-    if current.strip():
-        parts.append(current.strip())
-    fields = []
-    for part in parts:
-        if ":" in part.split(" ", 1)[0]:
-            fields.append(part)
-        else:
-            name, kind = part.split(None, 1)
-            fields.append(f"{name}: {kind}")
-    return ", ".join(fields)
+    A record missing a field gives NULL there.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return F.from_json(unwrap_once(body), ArrayType(schema))
 
 
 def json_records_encode(records: Column) -> Column:

@@ -10,10 +10,11 @@ from sluice.functions.time import parse_day_first
 from sluice.operators import paging
 from sluice.operators import relational as rel
 from sluice.session import fresh_folder
-from sluice.sources.tables import SCHEMAS, read_table
+from sluice.sources.tables import COLUMNS, SCHEMAS, column_names, ddl, read_table
 
-MATCH_COLUMNS = [c.strip().split(" ")[0].strip("`") for c in SCHEMAS["match_scores"].split(",")]
-TYPED_SCHEMA = SCHEMAS["match_scores"].replace("Date STRING", "match_date TIMESTAMP_NTZ")
+MATCH_COLUMNS = column_names("match_scores")
+TYPED_SCHEMA = ddl([("match_date", "TIMESTAMP_NTZ") if name == "Date" else (name, kind)
+                    for name, kind in COLUMNS["match_scores"]])
 
 
 def matches(spark: SparkSession, tables_dir: str) -> DataFrame:

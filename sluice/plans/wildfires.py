@@ -24,7 +24,7 @@ from sluice.session import fresh_folder
 from sluice.sinks import files as sinks
 from sluice.sinks import fs
 from sluice.sources import files as sources
-from sluice.sources.tables import FIRE_INGEST_COLUMNS, SCHEMAS, read_table
+from sluice.sources.tables import FIRE_INGEST_COLUMNS, SCHEMAS, column_names, read_table, schema_of
 
 DEFAULT_RUN = "2024-03-31T23:00:00+00:00"
 API_BASE = "http://api.invalid:8000"
@@ -32,8 +32,7 @@ API_ENDPOINT = "/api/get_for_columns"
 
 
 def _schema_of(columns: Sequence[str]) -> str:
-    types = dict(part.strip().split(" ", 1) for part in SCHEMAS["wildfires"].split(","))
-    return ", ".join(f"{c} {types[c]}" for c in columns)
+    return schema_of("wildfires", list(columns))
 
 
 def fires(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +162,7 @@ def dataset_file_producer(spark: SparkSession, tables_dir: str, pages: int = 5,
     spark.createDataFrame([(f"{bucket}/objects", as_utc(run))], "dataset STRING, updated_at TIMESTAMP") \
         .write.mode("append").parquet(f"{bucket}/_updates")
     landed = sources.read_csv(spark, f"{bucket}/objects", f"{SCHEMAS['wildfires']}, object_key STRING")
-    return landed.select("object_key", *[c.strip().split(" ")[0] for c in SCHEMAS["wildfires"].split(",")])
+    return landed.select("object_key", *column_names("wildfires"))
 
 
 # --- projection, positions, pages -----------------------------------------------

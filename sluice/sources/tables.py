@@ -10,42 +10,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.session import table_path
 
-SCHEMAS: dict[str, str] = {
-    "films": "id BIGINT, imdbId STRING, title STRING",
-    "ratings": "userId BIGINT, movieId BIGINT, rating FLOAT, timestamp BIGINT",
-    "match_scores": (
-        "match_id BIGINT, Div STRING, Date STRING, HomeTeam STRING, AwayTeam STRING, "
-        "FTHG INT, FTAG INT, FTR STRING, HTHG INT, HTAG INT, HTR STRING, Referee STRING, "
-        "HS INT, `AS` INT, HST INT, AST INT, HF INT, AF INT, HC INT, AC INT, "
-        "HY INT, AY INT, HR INT, AR INT"
-    ),
-    "wildfires": (
-        "FOD_ID BIGINT, FIRE_NAME STRING, FIRE_YEAR INT, DISCOVERY_DOY INT, "
-        "LATITUDE DOUBLE, LONGITUDE DOUBLE, STATE STRING, COUNTY STRING, "
-        "STAT_CAUSE_CODE DOUBLE, STAT_CAUSE_DESCR STRING, FIRE_SIZE DOUBLE, FIRE_SIZE_CLASS STRING"
-    ),
-    "world_cities": (
-        "id BIGINT, city STRING, city_ascii STRING, lat DOUBLE, lng DOUBLE, country STRING, "
-        "iso2 STRING, iso3 STRING, admin_name STRING, capital STRING, population DOUBLE"
-    ),
-    "weather_responses": (
-        "response_id BIGINT, city_id BIGINT, run_ts TIMESTAMP, attempt INT, "
-        "requested_at TIMESTAMP, status INT, body STRING"
-    ),
-    "status_polls": (
-        "poll_id BIGINT, run_id BIGINT, poke INT, timestamp DOUBLE, status_code INT, json_response STRING"
-    ),
-    "landed_objects": (
-        "object_id BIGINT, bucket STRING, object_key STRING, size_bytes BIGINT, modified_at TIMESTAMP, "
-        "producer STRING, run_ts TIMESTAMP, batch_index INT, row_count BIGINT, kind STRING"
-    ),
-    "dag_runs": (
-        "run_pk BIGINT, dag_id STRING, run_id STRING, run_type STRING, logical_date TIMESTAMP, "
-        "data_interval_start TIMESTAMP, data_interval_end TIMESTAMP, state STRING, "
-        "start_date TIMESTAMP, end_date TIMESTAMP"
-    ),
+# Columns of every input table, in file order, as (name, Spark SQL type).
+COLUMNS: dict[str, list[tuple[str, str]]] = {
+    "films": [("id", "BIGINT"), ("imdbId", "STRING"), ("title", "STRING")],
+    "ratings": [("userId", "BIGINT"), ("movieId", "BIGINT"), ("rating", "FLOAT"), ("timestamp", "BIGINT")],
+    "match_scores": [
+        ("match_id", "BIGINT"), ("Div", "STRING"), ("Date", "STRING"), ("HomeTeam", "STRING"),
+        ("AwayTeam", "STRING"), ("FTHG", "INT"), ("FTAG", "INT"), ("FTR", "STRING"), ("HTHG", "INT"),
+        ("HTAG", "INT"), ("HTR", "STRING"), ("Referee", "STRING"), ("HS", "INT"), ("AS", "INT"),
+        ("HST", "INT"), ("AST", "INT"), ("HF", "INT"), ("AF", "INT"), ("HC", "INT"), ("AC", "INT"),
+        ("HY", "INT"), ("AY", "INT"), ("HR", "INT"), ("AR", "INT")],
+    "wildfires": [
+        ("FOD_ID", "BIGINT"), ("FIRE_NAME", "STRING"), ("FIRE_YEAR", "INT"), ("DISCOVERY_DOY", "INT"),
+        ("LATITUDE", "DOUBLE"), ("LONGITUDE", "DOUBLE"), ("STATE", "STRING"), ("COUNTY", "STRING"),
+        ("STAT_CAUSE_CODE", "DOUBLE"), ("STAT_CAUSE_DESCR", "STRING"), ("FIRE_SIZE", "DOUBLE"),
+        ("FIRE_SIZE_CLASS", "STRING")],
+    "world_cities": [
+        ("id", "BIGINT"), ("city", "STRING"), ("city_ascii", "STRING"), ("lat", "DOUBLE"), ("lng", "DOUBLE"),
+        ("country", "STRING"), ("iso2", "STRING"), ("iso3", "STRING"), ("admin_name", "STRING"),
+        ("capital", "STRING"), ("population", "DOUBLE")],
+    "weather_responses": [
+        ("response_id", "BIGINT"), ("city_id", "BIGINT"), ("run_ts", "TIMESTAMP"), ("attempt", "INT"),
+        ("requested_at", "TIMESTAMP"), ("status", "INT"), ("body", "STRING")],
+    "status_polls": [
+        ("poll_id", "BIGINT"), ("run_id", "BIGINT"), ("poke", "INT"), ("timestamp", "DOUBLE"),
+        ("status_code", "INT"), ("json_response", "STRING")],
+    "landed_objects": [
+        ("object_id", "BIGINT"), ("bucket", "STRING"), ("object_key", "STRING"), ("size_bytes", "BIGINT"),
+        ("modified_at", "TIMESTAMP"), ("producer", "STRING"), ("run_ts", "TIMESTAMP"), ("batch_index", "INT"),
+        ("row_count", "BIGINT"), ("kind", "STRING")],
+    "dag_runs": [
+        ("run_pk", "BIGINT"), ("dag_id", "STRING"), ("run_id", "STRING"), ("run_type", "STRING"),
+        ("logical_date", "TIMESTAMP"), ("data_interval_start", "TIMESTAMP"), ("data_interval_end", "TIMESTAMP"),
+        ("state", "STRING"), ("start_date", "TIMESTAMP"), ("end_date", "TIMESTAMP")],
 }
 
+
+def ddl(columns: list[tuple[str, str]]) -> str:
+    """A DDL schema string for (name, type) pairs; names are quoted (``AS`` is a keyword)."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns)
+
+
+def column_names(table: str) -> list[str]:
+    return [name for name, _ in COLUMNS[table]]
+
+
+def schema_of(table: str, names: list[str] | None = None) -> str:
+    """DDL of a table's columns, or of the named ones in the order given."""
+    if names is None:
+        return ddl(COLUMNS[table])
+    kinds = dict(COLUMNS[table])
+    return ddl([(n, kinds[n]) for n in names])
+
+
+SCHEMAS: dict[str, str] = {table: ddl(cols) for table, cols in COLUMNS.items()}
+
 # The columns the paged fire ingest fetches when no list is given.
 FIRE_INGEST_COLUMNS = [
     "FOD_ID", "LATITUDE", "LONGITUDE", "COUNTY", "FIRE_YEAR", "STAT_CAUSE_CODE", "STAT_CAUSE_DESCR",
