@@ -87,7 +87,7 @@ def movie_table(spark: SparkSession, tables_dir: str, root: str | None = None) -
 
 
 def compact_movies(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    """Rewrite the movie table as its distinct rows: a new version, then a switch."""
+    """Rewrite the movie table as its distinct rows: a new version, then its commit."""
     table.replace(rel.distinct_rows(table.read(spark)))
     return table.read(spark)
 

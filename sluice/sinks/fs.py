@@ -39,7 +39,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small file, replacing it: write a new file, then rename it over."""
+    """Write a small file under a temporary name, then rename it into place.
+
+    Readers see the file whole or not at all.  An existing file at ``path``
+    (one this job wrote before, as for a replayed batch) is replaced.
+    """
     import uuid
 
     fs, hpath = _fs_and_path(spark, path)
@@ -49,8 +53,6 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     out.write(bytearray(data))
     out.close()
     if fs.exists(hpath):
-        # Rename does not overwrite on every file system; the old pointer is
-        # removed only after the new one is complete.
         fs.delete(hpath, False)
     fs.rename(tmp, hpath)
 

@@ -1,10 +1,14 @@
-"""Tables replaced as a whole: each write is a new version, then a pointer switch.
+"""Tables replaced as a whole: each write is a new version, committed by a marker.
 
-Readers always resolve the pointer first, so they see either the previous
-complete version or the new complete version, never a half-written one, and a
-job may rewrite the very table it reads (compaction) without losing it.  The
-pointer switch is atomic where the file system's rename is atomic; one writer
-per table is assumed.
+A version is a folder ``v=N`` under the table root.  It becomes visible only
+when its ``_COMMITTED`` marker is written, after Spark has committed the
+folder's files; readers take the highest committed version.  Readers therefore
+see either the previous complete version or the new complete version, never a
+half-written one, and a job may rewrite the very table it reads (compaction)
+without losing it.  A job that dies before the marker leaves an uncommitted
+folder that readers ignore.  Nothing is overwritten in place and nothing is
+deleted, so there is no moment without a current version.  One writer per
+table is assumed.
 """
 
 from __future__ import annotations
@@ -15,7 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.sinks import fs
 
-POINTER = "_CURRENT"
+MARKER = "_COMMITTED"
+
+
+def _version_number(name: str) -> int | None:
+    return int(name[2:]) if name.startswith("v=") and name[2:].isdigit() else None
 
 
 @dataclass(frozen=True)
@@ -24,8 +32,11 @@ class VersionedTable:
     schema: str
 
     def current_version(self, spark: SparkSession) -> str | None:
-        text = fs.read_text(spark, f"{self.root}/{POINTER}")
-        return text.strip() if text else None
+        names = [n for n in fs.list_names(spark, self.root) if _version_number(n) is not None]
+        for name in sorted(names, key=_version_number, reverse=True):
+            if fs.exists(spark, f"{self.root}/{name}/{MARKER}"):
+                return name
+        return None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version; an empty table with the schema when none exists."""
@@ -35,18 +46,20 @@ class VersionedTable:
         return spark.read.schema(self.schema).parquet(f"{self.root}/{version}")
 
     def _next_version(self, spark: SparkSession) -> str:
-        numbers = [int(n[2:]) for n in fs.list_names(spark, self.root) if n.startswith("v=") and n[2:].isdigit()]
-        return f"v={max(numbers, default=0) + 1:08d}"
+        numbers = [_version_number(n) for n in fs.list_names(spark, self.root)]
+        return f"v={max([n for n in numbers if n is not None], default=0) + 1:012d}"
 
     def replace(self, df: DataFrame, version: str | None = None) -> str:
-        """Write ``df`` as a new version, then switch readers to it.
+        """Write ``df`` as a new version, then commit it.
 
         The plan of ``df`` may read the current version: the new files go to a
-        new folder, so the input stays intact until the switch.  ``version``
-        lets an idempotent caller (a micro-batch) name the version it owns.
+        new folder, so the input stays intact until the commit.  ``version``
+        lets an idempotent caller (a micro-batch) name the version it owns; a
+        replayed batch rewrites its own folder, which is invisible until its
+        marker is written again.
         """
         spark = df.sparkSession
         version = version or self._next_version(spark)
         df.write.mode("overwrite").parquet(f"{self.root}/{version}")
-        fs.write_text(spark, f"{self.root}/{POINTER}", version)
+        fs.write_text(spark, f"{self.root}/{version}/{MARKER}", "")
         return version
