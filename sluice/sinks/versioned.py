@@ -38,6 +38,9 @@ class VersionedTable:
                 return name
         return None
 
+    def is_committed(self, spark: SparkSession, version: str) -> bool:
+        return fs.exists(spark, f"{self.root}/{version}/{MARKER}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version; an empty table with the schema when none exists."""
         version = self.current_version(spark)

@@ -44,18 +44,22 @@ def movie_totals_upsert(spark: SparkSession, films: DataFrame, table: VersionedT
 
     The streaming aggregation keeps per-movie sums in its state store and hands
     over only the movies a micro-batch changed.  Each batch writes one version
-    named by its batch id and then switches to it, so a batch replayed after a
-    failure rewrites the same version instead of counting twice.
+    named by its batch id and then commits it; a replayed batch whose version is
+    committed does nothing, and one that died earlier rewrites its own
+    uncommitted folder, so no rating is counted twice.
     """
     movies = rel.dedupe_by_key(films, ["id", "imdbId"], "title")
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
+        version = f"v={batch_id:012d}"
+        if table.is_committed(spark, version):
+            return  # a replay of a batch whose version is already complete
         rows = changed.join(movies, changed["movieId"] == movies["id"]).select(
             "id", F.col("imdbId").alias("imdb_id"), F.col("title").alias("movie_title"),
             (F.col("_sum") / F.col("_n")).alias("avg_rating"), F.col("_n").alias("num_ratings"))
         current = table.read(spark)
         kept = current.join(rows.select("id", "imdb_id"), ["id", "imdb_id"], "left_anti")
-        table.replace(kept.unionByName(rows), version=f"v={batch_id:012d}")
+        table.replace(kept.unionByName(rows), version=version)
 
     return upsert
 

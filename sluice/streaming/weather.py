@@ -27,10 +27,13 @@ def weather_upsert(spark: SparkSession, cities: DataFrame, table: VersionedTable
     city_cols = cities.select(F.col("id").alias("city_id"), F.col("city_ascii").alias("city"), "country", "iso3")
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
+        version = f"v={batch_id:012d}"
+        if table.is_committed(spark, version):
+            return  # a replay of a batch whose version is already complete
         rows = flatten(changed.join(city_cols, "city_id")).select(
             "city_id", "city", "country", "iso3", *FLAT_COLUMNS, F.col("requested_at").alias("timestamp"))
         kept = table.read(spark).join(rows.select("city_id"), "city_id", "left_anti")
-        table.replace(kept.unionByName(rows), version=f"v={batch_id:012d}")
+        table.replace(kept.unionByName(rows), version=version)
 
     return upsert
 

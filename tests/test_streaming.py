@@ -58,3 +58,16 @@ def test_sensor_stream_agrees_with_batch(spark, tables, tmp_path):
     assert len({r[0] for r in streamed}) == len(streamed)
     again = SS.status_sensor_stream(spark, tables, output=out, checkpoint=ckpt)
     assert again.count() == len(streamed)
+
+
+def test_replayed_batch_is_skipped(spark, tmp_path):
+    from sluice.sinks.versioned import VersionedTable
+
+    table = VersionedTable(str(tmp_path / "t"), SR.TOTALS_SCHEMA)
+    films = spark.createDataFrame([(1, "tt1", "A")], "id BIGINT, imdbId STRING, title STRING")
+    upsert = SR.movie_totals_upsert(spark, films, table)
+    changed = spark.createDataFrame([(1, 8.0, 2)], "movieId BIGINT, _sum DOUBLE, _n BIGINT")
+    upsert(changed, 0)
+    upsert(changed, 0)
+    rows = table.read(spark).collect()
+    assert [(r["id"], r["avg_rating"], r["num_ratings"]) for r in rows] == [(1, 4.0, 2)]
