@@ -32,7 +32,8 @@ def test_city_csv_keeps_text(spark, tmp_path):
     from sluice.sources.files import read_csv
 
     # Made-up city rows covering the text a CSV round trip tends to lose.
-    rows = [(1, "NA", "", " Oslo ", 'He said "hi", ok'), (2, None, "Zürich", "x\ny", None)]
+    rows = [(1, "NA", "", " Oslo ", 'He said "hi", ok'), (2, None, "Zürich", "x\ny", None),
+            (3, "01/02/2022", "tab\there", "", "comma, and ''quote''")]
     schema = "id BIGINT, iso2 STRING, admin STRING, city STRING, note STRING"
     df = spark.createDataFrame(rows, schema)
     path = str(tmp_path / "cities.csv")
