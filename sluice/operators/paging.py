@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 # Rows per value range when positions are assigned; a range is sorted by one task.
 ROWS_PER_RANGE = 1_000_000
-MIN_ROWS_PER_RANGE = 10_000
+MIN_ROWS_PER_RANGE = 50_000
 MAX_RANGES = 1024
 # Relative rank error of the quantile sketch: 1 / accuracy.
-QUANTILE_ACCURACY = 100_000
+QUANTILE_ACCURACY = 10_000
 
 
 def _range_index(key: Column, bounds: Sequence) -> Column:
