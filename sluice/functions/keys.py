@@ -51,3 +51,9 @@ def request_url(base: str, endpoint: str, params: list[tuple[str, Column | str |
         name_enc = F.replace(F.url_encode(F.lit(name)), F.lit("+"), F.lit("%20"))
         pieces += [F.lit("?" if i == 0 else "&"), name_enc, F.lit("="), encoded]
     return F.concat(F.lit(base + endpoint), *pieces)
+
+
+def batch_to_params(records: Column | str) -> Column:
+    """Request parameters ``(lat, lon)`` for each city record of a batch, in order."""
+    records = F.col(records) if isinstance(records, str) else records
+    return F.transform(records, lambda c: F.struct(c["lat"].alias("lat"), c["lng"].alias("lon")))

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # transport(method, url, body, headers, timeout) -> (status, text)
 Transport = Callable[[str, str, "str | None", dict, float], tuple[int, str]]
@@ -112,3 +112,13 @@ def fetch_with_retry(requests: DataFrame, client: HttpClient, url: str = "url",
                 yield out
 
     return requests.mapInPandas(run, out_schema)
+
+
+def http_lookup(df: DataFrame, url: Column, client: HttpClient) -> DataFrame:
+    """Send one request per row and attach the answer to the row.
+
+    ``url`` builds each row's request (see
+    :func:`sluice.functions.keys.request_url`); the row keeps all its columns
+    and gains ``status, response, attempts, error``.
+    """
+    return fetch_with_retry(df.withColumn("url", url), client)

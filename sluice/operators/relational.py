@@ -62,6 +62,51 @@ def classify_status(code: Column | str, low: int = 200, high: int = 208) -> Colu
     return code.between(low, high)
 
 
+def pick_positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column], positions: Iterable[int],
+                   name: str = "position") -> DataFrame:
+    """Rows at the given 0-based positions of each group in ``order``.
+
+    A position listed twice gives one row; positions past a group's end give
+    nothing.  The bound on ``row_number`` lets Spark keep only each group's
+    first rows in every task before the shuffle (``WindowGroupLimit``), so a
+    very large group costs no more than a small one.
+    """
+    from pyspark.sql import Window
+
+    wanted = sorted({int(p) for p in positions})
+    if not wanted:
+        return df.where(F.lit(False)).withColumn(name, F.lit(0))
+    rn = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    numbered = df.withColumn("_rn", rn).where(F.col("_rn") <= wanted[-1] + 1)
+    return (numbered.withColumn(name, (F.col("_rn") - 1).cast("int")).drop("_rn")
+            .where(F.col(name).isin(wanted)))
+
+
+def left_join(dim: DataFrame, facts: DataFrame, on: Column | str | Sequence[str]) -> DataFrame:
+    """Left outer equi-join: every ``dim`` row survives, facts without a match do not.
+
+    The join strategy is left to Spark: a side below the broadcast threshold
+    (checked against its size, also at run time with adaptive execution) is
+    broadcast, anything larger is sort-merge joined.
+    """
+    return dim.join(facts, on, "left")
+
+
+def zip_join(left: DataFrame, right: DataFrame, group: str, left_order: str, right_order: str) -> DataFrame:
+    """Pair the k-th row of each group on the left with the k-th row on the right.
+
+    Both sides are numbered within their group and joined on ``(group, pos)``;
+    a group ends at its shorter side and nothing is padded.  Groups are
+    batches of bounded size.
+    """
+    from pyspark.sql import Window
+
+    def numbered(df: DataFrame, order: str) -> DataFrame:
+        return df.withColumn("pos", (F.row_number().over(Window.partitionBy(group).orderBy(order)) - 1).cast("int"))
+
+    return numbered(left, left_order).join(numbered(right, right_order).drop(right_order), [group, "pos"])
+
+
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], pick: str) -> DataFrame:
     """One row per key: the least non-NULL ``pick`` value survives.
 
@@ -96,7 +141,7 @@ def rating_summary(films: DataFrame, ratings: DataFrame, run) -> DataFrame:
     a sum of sums is the sum over the joined rows.
     """
     sums = rating_sums(ratings)
-    joined = films.join(sums, films["id"] == sums["movieId"], "left")
+    joined = left_join(films, sums, films["id"] == sums["movieId"])
     grouped = (joined.groupBy("id", "imdbId", "title")
                .agg(F.sum("_sum").alias("_sum"), F.sum(F.coalesce("_n", F.lit(0))).alias("_n")))
     return grouped.select(
@@ -115,7 +160,7 @@ def rating_snapshot(films: DataFrame, ratings: DataFrame, run) -> DataFrame:
     """
     movies = dedupe_by_key(films, ["id", "imdbId"], "title")
     sums = rating_sums(ratings)
-    joined = movies.join(sums, movies["id"] == sums["movieId"], "left")
+    joined = left_join(movies, sums, movies["id"] == sums["movieId"])
     return joined.select(
         F.col("id"), F.col("imdbId").alias("imdb_id"), F.col("title").alias("movie_title"),
         _mean(F.col("_sum"), F.col("_n")).alias("avg_rating"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import intervals as iv
@@ -88,20 +88,10 @@ def run_objects_gathered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_pages_pick(spark: SparkSession, tables_dir: str, positions: Sequence[int] = (1, 4)) -> DataFrame:
     """A run's data entries at the given 0-based positions in page order."""
-    wanted = sorted({int(p) for p in positions})
     data = listing(spark, tables_dir).where(F.col("kind") == "data")
-    if not wanted:
-        return spark.createDataFrame([], "producer STRING, run_ts TIMESTAMP, position INT, "
-                                         "object_key STRING, row_count BIGINT")
-    order = Window.partitionBy("producer", "run_ts").orderBy(F.col("batch_index").asc_nulls_last(),
-                                                             F.col("object_id").asc_nulls_last())
-    # The bound on row_number lets Spark keep only the first entries of each run
-    # in every task before the shuffle, however many pages a run has.
-    rn = F.row_number().over(order)
-    numbered = data.withColumn("_rn", rn).where(F.col("_rn") <= wanted[-1] + 1)
-    numbered = numbered.withColumn("position", (F.col("_rn") - 1).cast("int"))
-    return (numbered.where(F.col("position").isin(wanted))
-            .select("producer", "run_ts", "position", "object_key", "row_count"))
+    order = [F.col("batch_index").asc_nulls_last(), F.col("object_id").asc_nulls_last()]
+    picked = rel.pick_positions(data, ["producer", "run_ts"], order, positions)
+    return picked.select("producer", "run_ts", "position", "object_key", "row_count")
 
 
 def run_landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import keys as K
@@ -18,7 +18,7 @@ from sluice.functions.json import flatten_weather
 from sluice.functions.time import as_utc, run_iso
 from sluice.operators import paging
 from sluice.operators import relational as rel
-from sluice.operators.http import HttpClient, RetryPolicy, fetch_with_retry
+from sluice.operators.http import HttpClient, RetryPolicy, http_lookup
 from sluice.session import fresh_folder
 from sluice.sinks import files as sinks
 from sluice.sinks import fs
@@ -84,7 +84,7 @@ def weather_collection(spark: SparkSession, tables_dir: str, run=DEFAULT_RUN, jo
     stage_rows(weather_rows(spark, tables_dir, run), staging)
     merged = sources.json_parts_scan(spark, staging, OUTPUT_SCHEMA)
     target = f"{bucket}/{K.storage_path(K.publish_key(job, run_iso(as_utc(run))))}"
-    sinks.csv_replace(merged, target)
+    sinks.csv_consolidate(merged, target)
     fs.remove_own(spark, staging)
     return sources.read_csv(spark, target, OUTPUT_SCHEMA)
 
@@ -98,14 +98,11 @@ def weather_batch_zip(spark: SparkSession, tables_dir: str, run=DEFAULT_RUN, siz
     run = as_utc(run)
     in_run = responses(spark, tables_dir).where(F.col("run_ts") == F.lit(run))
     requested = cities(spark, tables_dir).join(in_run.select(F.col("city_id").alias("id")).distinct(), "id", "left_semi")
-    city_side = (paging.assign_batches(requested, "id", size)
-                 .withColumn("pos", (F.col("position") - F.col("batch") * F.lit(size)).cast("int")))
+    city_side = paging.assign_batches(requested, "id", size).select("batch", "id", "city_ascii", "country", "iso3")
     answers = first_success(in_run, ["city_id"])
-    answer_side = (city_side.select("id", "batch").join(answers, city_side["id"] == answers["city_id"])
-                   # A batch holds at most ``size`` answers: a bounded window.
-                   .withColumn("pos", (F.row_number().over(Window.partitionBy("batch").orderBy("id")) - 1).cast("int")))
-    paired = city_side.select("batch", "pos", "city_ascii", "country", "iso3").join(
-        flatten(answer_side.select("batch", "pos", "body")), ["batch", "pos"])
+    answer_side = (city_side.select("batch", F.col("id").alias("city_id"))
+                   .join(answers, "city_id").select("batch", "city_id", "body"))
+    paired = rel.zip_join(city_side, flatten(answer_side), "batch", "id", "city_id")
     return paired.select("batch", "pos", F.col("city_ascii").alias("city"), "country", "iso3", *FLAT_COLUMNS)
 
 
@@ -143,9 +140,8 @@ def live_weather_lookup(spark: SparkSession, tables_dir: str, n: int = 25, seed:
     """
     client = client or HttpClient(policy=RetryPolicy(attempts=3, delay=0.2, timeout=5.0), concurrency=5)
     sample = paging.sample_exact(cities(spark, tables_dir), n, "id", seed)
-    requests = sample.select("id", "city_ascii", "country", "iso3", "lat", "lng").withColumn(
-        "url", K.request_url(api, "", [("lat", F.col("lat")), ("lon", F.col("lng"))]))
-    fetched = fetch_with_retry(requests, client)
+    url = K.request_url(api, "", [("lat", F.col("lat")), ("lon", F.col("lng"))])
+    fetched = http_lookup(sample.select("id", "city_ascii", "country", "iso3", "lat", "lng"), url, client)
     fields = flatten_weather(F.when(F.col("status") == 200, F.col("response")))
     return fetched.select(F.col("id").alias("city_id"), F.col("city_ascii").alias("city"), "country", "iso3",
                           "status", "attempts", "error",
@@ -194,8 +190,7 @@ def city_chunks(spark: SparkSession, tables_dir: str, size: int = 5) -> DataFram
 def city_batch_params(spark: SparkSession, tables_dir: str, size: int = 5) -> DataFrame:
     """Per batch, request parameters ``(lat, lon)`` in city order beside the city records."""
     chunks = paging.chunk_records(cities(spark, tables_dir), "id", size, CITY_READ_COLUMNS, name="cities")
-    params = F.transform("cities", lambda c: F.struct(c["lat"].alias("lat"), c["lng"].alias("lon")))
-    return chunks.select("batch", params.alias("params"), "cities")
+    return chunks.select("batch", K.batch_to_params("cities").alias("params"), "cities")
 
 
 def cities_csv_replace(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -45,6 +45,15 @@ def csv_replace_keys(df: DataFrame, folder: str, key: str) -> None:
        .options(**CSV_WRITE_OPTIONS).partitionBy(key).csv(folder))
 
 
+def csv_consolidate(parts: DataFrame, path: str) -> None:
+    """Merge a run's staged parts into the one CSV object at ``path``, replacing it.
+
+    One file is the requested result, so the rows are gathered into one task;
+    a run's result is bounded by the run's requests.
+    """
+    csv_replace(parts, path, single_file=True)
+
+
 def json_stage(df: DataFrame, folder: str, batch: str, row_index: str) -> None:
     """Stage one JSON part per batch in column orientation.
 
