@@ -238,7 +238,7 @@ def latest_per_group(df: DataFrame, group: str, order: str) -> DataFrame:
     its many ``order`` values instead of one window partition.
     """
     newest = df.groupBy(group).agg(F.max(order).alias(order))
-    return df.join(newest, [group, order], "left_semi")
+    return df.join(newest, [group, order], "left_semi").select(*df.columns)
 
 
 def union_parts(*dfs: DataFrame) -> DataFrame:
