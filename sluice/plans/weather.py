@@ -109,13 +109,13 @@ def weather_batch_zip(spark: SparkSession, tables_dir: str, run=DEFAULT_RUN, siz
 def weather_fetch_outcome(spark: SparkSession, tables_dir: str, attempts: int = 3) -> DataFrame:
     """Per request (city, run): success at the lowest 2xx try, else the highest try.
 
-    Both aggregation levels group on the request, so the rows are shuffled once
-    by ``(city_id, run_ts)`` and both aggregates reuse that partitioning.
+    Two aggregation levels, both with map-side partial aggregation: repeated
+    answers to one attempt collapse before the first shuffle, so even a request
+    answered very many times moves a handful of rows.
     """
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
-    tries = (responses(spark, tables_dir).where(F.col("attempt") <= attempts)
-             .repartition("city_id", "run_ts"))
+    tries = responses(spark, tables_dir).where(F.col("attempt") <= attempts)
     per_try = (tries.groupBy("city_id", "run_ts", "attempt")
                .agg(F.min(F.struct("response_id", "status", "body")).alias("_t"))
                .select("city_id", "run_ts", "attempt", "_t.status", "_t.body"))

@@ -82,19 +82,20 @@ def _release_fn(grace_s: float, retention_s: float):
         if released:
             return
         entries = json.loads(pending)
-        frame = pd.concat(list(batches), ignore_index=True)
-        for row in frame[frame["kind"] == "data"].itertuples(index=False):
-            mark = (row.modified_at.timestamp(), int(row.object_id))
-            known = entries.get(row.object_key)
-            if known is None or tuple(known["mark"]) < mark:
-                entries[row.object_key] = {
-                    "mark": list(mark),
-                    "batch_index": None if pd.isna(row.batch_index) else int(row.batch_index),
-                    "size_bytes": int(row.size_bytes)}
-        manifests = frame[frame["kind"] == "manifest"]
-        if len(manifests):
-            first = min(t.timestamp() for t in manifests["modified_at"])
-            released_at = first if released_at is None else min(released_at, first)
+        # Chunk by chunk; the state holds one entry per object key of the run.
+        for frame in batches:
+            for row in frame[frame["kind"] == "data"].itertuples(index=False):
+                mark = (row.modified_at.timestamp(), int(row.object_id))
+                known = entries.get(row.object_key)
+                if known is None or tuple(known["mark"]) < mark:
+                    entries[row.object_key] = {
+                        "mark": list(mark),
+                        "batch_index": None if pd.isna(row.batch_index) else int(row.batch_index),
+                        "size_bytes": int(row.size_bytes)}
+            manifests = frame[frame["kind"] == "manifest"]
+            if len(manifests):
+                first = min(t.timestamp() for t in manifests["modified_at"])
+                released_at = first if released_at is None else min(released_at, first)
         state.update((False, released_at, json.dumps(entries)))
         if released_at is not None:
             state.setTimeoutTimestamp(max(int((released_at + grace_s) * 1000), state.getCurrentWatermarkMs() + 1))

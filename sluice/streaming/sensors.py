@@ -58,25 +58,31 @@ def sensor_state_fn(timeout: float, lateness_s: float):
                                       if (last + lateness_s) * 1000 > state.getCurrentWatermarkMs()
                                       else state.getCurrentWatermarkMs() + int(lateness_s * 1000))
             return
-        frame = pd.concat(list(batches), ignore_index=True)
         if state.exists:
             first, s_ts, s_poke, s_poll, s_json, done, last = state.get
         else:
             first, s_ts, s_poke, s_poll, s_json, done, last = None, None, None, None, None, False, None
-        batch_first, batch_last = float(frame["timestamp"].min()), float(frame["timestamp"].max())
-        last = batch_last if last is None else max(last, batch_last)
+        # Fold the run's polls chunk by chunk: the state stays a few values
+        # however many polls one run receives in a micro-batch.
+        for frame in batches:
+            if frame.empty:
+                continue
+            chunk_first, chunk_last = float(frame["timestamp"].min()), float(frame["timestamp"].max())
+            last = chunk_last if last is None else max(last, chunk_last)
+            if done:
+                continue
+            first = chunk_first if first is None else min(first, chunk_first)
+            ok = frame[(frame["status_code"] >= 200) & (frame["status_code"] <= 208)]
+            if len(ok):
+                cand = ok.sort_values(["timestamp", "poke", "poll_id"]).iloc[0]
+                cand_key = (float(cand["timestamp"]), int(cand["poke"]), int(cand["poll_id"]))
+                if s_ts is None or cand_key < (s_ts, s_poke, s_poll):
+                    s_ts, s_poke, s_poll = cand_key
+                    s_json = None if pd.isna(cand["json_response"]) else str(cand["json_response"])
         if done:
             state.update((first, s_ts, s_poke, s_poll, s_json, True, last))
             state.setTimeoutTimestamp(max(int((last + lateness_s) * 1000), state.getCurrentWatermarkMs() + 1))
             return
-        first = batch_first if first is None else min(first, batch_first)
-        ok = frame[(frame["status_code"] >= 200) & (frame["status_code"] <= 208)]
-        if len(ok):
-            cand = ok.sort_values(["timestamp", "poke", "poll_id"]).iloc[0]
-            cand_key = (float(cand["timestamp"]), int(cand["poke"]), int(cand["poll_id"]))
-            if s_ts is None or cand_key < (s_ts, s_poke, s_poll):
-                s_ts, s_poke, s_poll = cand_key
-                s_json = None if pd.isna(cand["json_response"]) else str(cand["json_response"])
         state.update((first, s_ts, s_poke, s_poll, s_json, False, last))
         settle = first + timeout if s_ts is None else min(s_ts, first + timeout)
         state.setTimeoutTimestamp(max(int(settle * 1000) + 1, state.getCurrentWatermarkMs() + 1))
