@@ -42,19 +42,46 @@ def parse_day_first(c: Column | str) -> Column:
     return F.when(well_formed, parsed)
 
 
+DAY_MICROS = 86_400_000_000
+
+
+def utc_hour(c: Column | str) -> Column:
+    """Hour of day (0-23) of an instant in UTC, whatever the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (F.pmod(F.unix_micros(c), F.lit(DAY_MICROS)) / F.lit(3_600_000_000)).cast("int")
+
+
+def truncate(c: Column | str, seconds: int) -> Column:
+    """Start of the interval of ``seconds`` holding an instant, aligned to the epoch."""
+    c = F.col(c) if isinstance(c, str) else c
+    step = int(seconds) * 1_000_000
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+
+
 def format_run_time(c: Column | str, style: str) -> Column:
     """Render a timestamp in UTC as ``iso`` (with +00:00), ``nodash`` or ``plain`` text.
 
     A fraction of a second is shown as ``.ffffff`` in ``iso`` and ``plain`` and
-    dropped in ``nodash``.
+    dropped in ``nodash``.  The text is assembled from epoch microseconds (the
+    calendar date through a DATE, which has no zone), so it does not depend on
+    the session time zone, daylight saving gaps included.
     """
     c = F.col(c) if isinstance(c, str) else c
-    has_fraction = (F.unix_micros(c) % F.lit(1_000_000)) != 0
-    fraction = F.when(has_fraction, F.date_format(c, ".SSSSSS")).otherwise(F.lit(""))
+    micros = F.unix_micros(c)
+    rem = F.pmod(micros, F.lit(DAY_MICROS))
+    day = F.date_from_unix_date(((micros - rem) / F.lit(DAY_MICROS)).cast("int"))
+    seconds = (rem / F.lit(1_000_000)).cast("bigint")
+    fraction_us = F.pmod(micros, F.lit(1_000_000))
+    date_part = F.format_string("%04d-%02d-%02d", F.year(day), F.month(day), F.dayofmonth(day))
+    time_part = F.format_string("%02d:%02d:%02d", (seconds / 3600).cast("int"),
+                                (F.pmod(seconds, F.lit(3600)) / 60).cast("int"), F.pmod(seconds, F.lit(60)))
+    fraction = F.when(fraction_us != 0, F.format_string(".%06d", fraction_us)).otherwise(F.lit(""))
     if style == "nodash":
-        return F.date_format(c, "yyyyMMdd'T'HHmmss")
+        return F.concat(F.replace(date_part, F.lit("-"), F.lit("")), F.lit("T"),
+                        F.replace(time_part, F.lit(":"), F.lit("")))
     if style == "iso":
-        return F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("+00:00"))
+        return F.concat(date_part, F.lit("T"), time_part, fraction, F.lit("+00:00"))
     if style == "plain":
-        return F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), fraction)
+        return F.concat(date_part, F.lit(" "), time_part, fraction)
     raise ValueError(f"unknown style {style!r}; use iso, nodash or plain")

@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.time import as_utc
+from sluice.functions.time import as_utc, truncate, utc_hour
 
 # Hours the afternoon timetable leaves out: its gap is coded as 12 to 17, and
 # its steps skip exactly the starts 13, 14, 15 and 16.
@@ -27,9 +27,7 @@ def _seconds(every: timedelta | int) -> int:
 
 def interval_start(ts: Column, every: timedelta | int) -> Column:
     """Start of the tumbling interval of length ``every`` holding ``ts`` (aligned to the epoch)."""
-    step = _seconds(every) * 1_000_000
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+    return truncate(ts, _seconds(every))
 
 
 def interval_aggregate(df: DataFrame, ts: str, every: timedelta | int, aggs: list[Column]) -> DataFrame:
@@ -65,7 +63,7 @@ def trailing_interval(df: DataFrame, ts: str, every: timedelta | int, lookback:
 
 def in_blackout(ts: Column, gap: tuple[int, int] = BLACKOUT_GAP) -> Column:
     """True for hours strictly inside the gap (13 to 16 for the coded 12 to 17)."""
-    hour = F.hour(ts)
+    hour = utc_hour(ts)
     return (hour > F.lit(gap[0])) & (hour < F.lit(gap[1]))
 
 
@@ -73,7 +71,7 @@ def blackout_intervals(df: DataFrame, ts: str, aggs: list[Column], start=None, e
                        gap: tuple[int, int] = BLACKOUT_GAP) -> DataFrame:
     """Hourly intervals with an afternoon gap, bounded by ``start`` and ``end``."""
     rows = df.where(F.col(ts).isNotNull())
-    hour = F.date_trunc("hour", F.col(ts))
+    hour = truncate(F.col(ts), 3600)
     if start is not None:
         rows = rows.where(hour >= F.lit(as_utc(start)))
     if end is not None:
@@ -91,7 +89,7 @@ def adhoc_interval_start(trigger: Column, gap: tuple[int, int] = BLACKOUT_GAP) -
     In the gap hours 12 to 17 the interval starts at 12 o'clock plus the
     trigger's minutes and seconds; otherwise it is the hour ending at the trigger.
     """
-    hour = F.hour(trigger)
+    hour = utc_hour(trigger)
     in_gap = hour.between(gap[0], gap[1])
     back = F.when(in_gap, hour - F.lit(gap[0])).otherwise(F.lit(1))
     return trigger - F.make_dt_interval(hours=back)

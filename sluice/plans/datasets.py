@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.time import truncate
 from sluice.operators import intervals as iv
 from sluice.operators import relational as rel
 from sluice.sources.tables import read_table
@@ -69,7 +70,7 @@ def ready_when_all_updated(spark: SparkSession, tables_dir: str,
                            required: Sequence[str] = DEFAULT_REQUIRED) -> DataFrame:
     """Hours in which every required producer landed data, with the span of those runs."""
     data = listing(spark, tables_dir).where(F.col("kind") == "data")
-    return iv.ready_intervals(data, F.date_trunc("hour", F.col("run_ts")), "producer", list(required),
+    return iv.ready_intervals(data, truncate("run_ts", 3600), "producer", list(required),
                               "run_ts", "run_ts", "modified_at")
 
 
