@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import fold_case_accents
-from sluice.functions.time import as_utc, format_run_time, run_id
+from sluice.functions.time import as_utc, run_id
 from sluice.operators import relational as rel
 from sluice.session import fresh_folder
 from sluice.sinks.snapshot import read_snapshot, run_folder, snapshot_append, snapshot_replace, snapshot_replace_many
@@ -226,8 +226,11 @@ def movie_snapshot_backfill(spark: SparkSession, tables_dir: str, catchup: bool
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     base = rel.rating_snapshot(read_table(spark, tables_dir, "films"),
                                read_table(spark, tables_dir, "ratings"), None).drop("logical_date")
-    stamped = (base.withColumn("logical_date", F.explode(F.array(*[F.lit(as_utc(s)) for s in starts])))
-               .withColumn("run_id", format_run_time("logical_date", "nodash")))
+    # Each run's date and folder id are literals built once per run, so no row
+    # pays for formatting its run id.
+    runs = F.array(*[F.struct(F.lit(as_utc(s)).alias("logical_date"), F.lit(run_id(s)).alias("run_id"))
+                     for s in starts])
+    stamped = base.select("*", F.inline(runs))
     # One task per run folder keeps the file count at one per run.
     snapshot_replace_many(stamped.repartition("run_id"), target)
     ids = [run_id(s) for s in starts]

@@ -10,11 +10,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from sluice.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from sluice.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="run-")
     session = build_session("local[4]", app_name="sluice-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": scratch,
