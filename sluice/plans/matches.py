@@ -60,8 +60,9 @@ def match_scores_paged_copy(spark: SparkSession, tables_dir: str, size: int = 80
     """
     target = target or fresh_folder(spark, "match_scores_copy")
     df = matches(spark, tables_dir)
-    bounds, n = paging.key_ranges_and_count(df, "match_id")
-    positioned = paging.assign_positions(df, "match_id", bounds=bounds)
+    layout = paging.key_layout(df, "match_id")
+    n = layout.rows
+    positioned = paging.assign_positions(df, "match_id", layout=layout)
     pages = positioned.withColumn("page", F.expr(f"position div {int(size)}")).drop("position")
     pages.write.mode("overwrite").parquet(target)
     copied = spark.read.schema(f"{SCHEMAS['match_scores']}, page BIGINT").parquet(target)

@@ -56,3 +56,42 @@ def test_midnight_and_boundaries(spark):
     assert [(r["logical_date"].hour, r["interval_end"].day, r["n"]) for r in rows] == [(23, 2, 1), (0, 2, 1)]
     manual = df.select(iv.adhoc_interval_start(F.col("ts")).alias("s")).orderBy("s").collect()
     assert [r["s"].day for r in manual] == [1, 1]
+
+
+def _hot_table(spark):
+    # One key holds 40% of the rows and NULL another 30%: both must be dealt
+    # over several parts, and positions must still follow key order.
+    rows = [(7, i) for i in range(800)] + [(None, i) for i in range(600)] + [(1000 + i, i) for i in range(600)]
+    return spark.createDataFrame(rows, "k BIGINT, v BIGINT")
+
+
+def test_hot_keys_are_split_and_positions_stay_in_order(spark):
+    from sluice.operators import paging
+
+    df = _hot_table(spark)
+    layout = paging.key_layout(df, "k", min_rows_per_range=10)
+    assert layout.rows == 2000
+    hot_values = {value for value, parts in layout.hot.values() if parts >= 2}
+    assert {None, 7} <= hot_values
+    placed = paging._place(df, "k", layout)
+    parts_of_7 = {r["_part"] for r in placed.where("k = 7").select("_part").distinct().collect()}
+    assert len(parts_of_7) >= 2
+    pos = paging.assign_positions(df, "k", layout=layout).collect()
+    assert sorted(r["position"] for r in pos) == list(range(2000))
+    keys = [r["k"] for r in sorted(pos, key=lambda r: r["position"])]
+    assert keys[:600] == [None] * 600
+    assert keys[600:] == sorted(k for k in keys if k is not None)
+    assert sorted(r["v"] for r in pos if r["k"] == 7) == list(range(800))
+
+
+def test_pages_over_hot_keys_hold_the_right_keys(spark):
+    from sluice.operators import paging
+
+    df = _hot_table(spark)
+    layout = paging.key_layout(df, "k", min_rows_per_range=10)
+    ordered = [None] * 600 + [7] * 800 + [1000 + i for i in range(600)]
+    for start in (0, 550, 1390, 1990):
+        page = paging.page_slice(df, "k", start, 300, position="p", layout=layout).collect()
+        assert sorted(r["p"] for r in page) == list(range(start, min(2000, start + 300)))
+        got = sorted(page, key=lambda r: r["p"])
+        assert [r["k"] for r in got] == ordered[start:start + 300]
