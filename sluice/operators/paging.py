@@ -203,7 +203,8 @@ def page_slice(df: DataFrame, key: str, start: int, limit: int, position: str |
 
     The sizes of the range parts are counted first (a scan of the key column
     only when no value is hot); only the parts that overlap the page are then
-    read, with their key bounds pushed into the scan, and numbered.  Rows with
+    read, with their key bounds pushed into the scan, and numbered, each part
+    by its own task.  Rows with
     equal keys are in no fixed order, so with repeated keys pages taken by
     separate calls are disjoint only when the input keeps its order.
     """
@@ -232,18 +233,15 @@ def page_slice(df: DataFrame, key: str, start: int, limit: int, position: str |
         cond = cond & (F.col(key) < F.lit(bounds[last]))
     if first == 0:
         cond = cond | F.col(key).isNull()
-    # A page overlaps few parts; pick them by (range, part) pair.
-    picked = F.lit(False)
-    for (rng, part), _ in wanted:
-        picked = picked | ((F.col("_range") == F.lit(rng)) & (F.col("_part") == F.lit(part)))
-    candidate = placed.where(cond & picked)
-    base = wanted[0][1]
-    w = Window.orderBy("_range", "_part", F.col(key).asc_nulls_first())
-    # The candidate rows span only the parts that overlap the page (the page
-    # plus at most two parts of ROWS_PER_RANGE rows), so one task numbers them.
-    numbered = candidate.withColumn("_pos", F.row_number().over(w) - 1 + F.lit(base))
+    # Each overlapping part is numbered by its own task and shifted by the
+    # count of the parts before it; the offsets table has one row per part.
+    offsets = df.sparkSession.createDataFrame(
+        [(rng, part, off) for (rng, part), off in wanted], "_range INT, _part INT, _offset BIGINT")
+    w = Window.partitionBy("_range", "_part").orderBy(F.col(key).asc_nulls_first())
+    numbered = (placed.where(cond).join(F.broadcast(offsets), ["_range", "_part"])
+                .withColumn("_pos", F.col("_offset") + F.row_number().over(w) - 1))
     page = (numbered.where((F.col("_pos") >= start) & (F.col("_pos") < start + limit))
-            .drop("_range", "_part"))
+            .drop("_range", "_part", "_offset"))
     if position:
         return page.withColumnRenamed("_pos", position)
     return page.drop("_pos")
