@@ -31,6 +31,15 @@ def test_positions_are_numbered_in_parallel(spark):
     assert "hashpartitioning(_range" in plan
 
 
+def test_page_parts_are_numbered_in_parallel(spark):
+    df = spark.range(0, 200_000).withColumnRenamed("id", "k")
+    page = paging.page_slice(df, "k", 40_000, 100_000)
+    plan = _plan(page)
+    assert "SinglePartition" not in plan
+    assert "hashpartitioning(_range" in plan
+    assert page.count() == 100_000
+
+
 def test_snapshot_aggregates_ratings_before_the_join(spark, tables):
     films, ratings = read_table(spark, tables, "films"), read_table(spark, tables, "ratings")
     plan = _plan(rel.rating_snapshot(films, ratings, None))
