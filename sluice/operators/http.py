@@ -115,10 +115,17 @@ def fetch_with_retry(requests: DataFrame, client: HttpClient, url: str = "url",
 
 
 def http_lookup(df: DataFrame, url: Column, client: HttpClient) -> DataFrame:
-    """Send one request per row and attach the answer to the row.
+    """Look up every row's request and attach the answer to the row.
 
     ``url`` builds each row's request (see
     :func:`sluice.functions.keys.request_url`); the row keeps all its columns
-    and gains ``status, response, attempts, error``.
+    and gains ``status, response, attempts, error``.  Each distinct request
+    is sent once and its answer joined back to all rows that ask it, so a key
+    that repeats across many rows costs one request, not one per row.  The
+    answers are one row per request, so Spark broadcasts them when they are
+    small and otherwise splits a hot request's rows over several join tasks.
     """
-    return fetch_with_retry(df.withColumn("url", url), client)
+    rows = df.withColumn("url", url)
+    answers = fetch_with_retry(rows.select("url").distinct(), client).withColumnRenamed("url", "_asked")
+    joined = rows.join(answers, rows["url"].eqNullSafe(answers["_asked"]), "left")
+    return joined.select(*[rows[c] for c in rows.columns], "status", "response", "attempts", "error")

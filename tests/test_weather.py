@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from sluice.operators.http import HttpClient, RetryPolicy, fetch_with_retry
 from sluice.plans import sensors as S
 from sluice.plans import weather as WE
@@ -86,6 +87,32 @@ def test_fetch_with_retry_outcomes(spark):
         HttpClient(method="PUT")
 
 
+def test_lookup_sends_each_request_once(spark):
+    from sluice.operators.http import http_lookup
+
+    def transport(method, url, body, headers, timeout):
+        # Fails the first call of each request in a task; a second call answers.
+        if url is None:
+            raise ValueError("no request")
+        seen = transport.seen
+        seen[url] = seen.get(url, 0) + 1
+        if seen[url] == 1:
+            raise ConnectionError("dropped")
+        return 200, '{"u": "%s"}' % url
+
+    transport.seen = {}
+    client = HttpClient(policy=RetryPolicy(attempts=3, delay=0.0), transport=transport, concurrency=2)
+    rows = [(i, "hot") for i in range(40)] + [(100, "a"), (101, "b"), (102, None)]
+    df = spark.createDataFrame(rows, "id INT, key STRING")
+    got = http_lookup(df, F.concat(F.lit("http://x/"), F.col("key")), client).collect()
+    assert len(got) == len(rows)
+    by_id = {r["id"]: r for r in got}
+    # Every row of the repeated request shares one answer, fetched on its second attempt.
+    assert all(by_id[i]["attempts"] == 2 and by_id[i]["response"] == '{"u": "http://x/hot"}' for i in range(40))
+    assert by_id[101]["status"] == 200 and by_id[101]["attempts"] == 2
+    assert by_id[102]["url"] is None and by_id[102]["error"] is not None
+
+
 def test_sensor_rules(spark):
     # Made-up pokes: run 1 succeeds in time, run 2 only after 600 s, run 3 never.
     rows = [(1, 1, 1, 0.0, 500, None), (2, 1, 2, 10.0, 199, None), (3, 1, 3, 20.0, 208, '{"code": 208, "description": "x"}'),
