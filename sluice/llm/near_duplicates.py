@@ -76,9 +76,11 @@ def _prefix_postings(representatives: DataFrame) -> DataFrame:
             .select("doc_id", "weight", F.col("p.value").alias("value")))
 
 
-def _groups_to_compare(postings: DataFrame) -> DataFrame:
+def groups_to_compare(postings: DataFrame) -> DataFrame:
     """Blocks of documents to compare: posting lists with the same heaviest document are merged.
 
+    ``postings`` has ``doc_id``, its ``weight`` and a ``value`` it is posted under.
+
     Copies of one text share most lists and so one heaviest document; merging
     sends each of them to a task once instead of once per coordinate.
     """
@@ -118,37 +120,25 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     return total
 
 
-def spanning_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, side: np.ndarray,
-                   percent: int) -> list[tuple[int, int]]:
-    """Links that join the same documents as all links between these sets would.
+def spanning_links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
+                   likely: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join the same items as all links between likely pairs would.
 
-    ``side`` is 0, 1 or 2: pairs of two documents on side 1, or two on side 2,
-    are compared elsewhere; documents on side 0 are compared with each other.
-    Pairs enough coordinates of which agree are confirmed on the full sets.
+    ``likely`` is a table of the pairs to confirm on the full sets, one row for
+    each index in ``left`` and one column for each in ``right``.
     """
-    left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
-    need = needed_matches((signatures != 0).sum(1))
-    likely = _agreements(signatures[left], signatures[right]) >= np.maximum(need[left][:, None], need[right][None, :])
-    likely &= left[:, None] != right[None, :]
-    keep_left, keep_right = likely.any(1), likely.any(0)
-    left, right, likely = left[keep_left], right[keep_right], likely[keep_left][:, keep_right]
+    likely = likely & (left[:, None] != right[None, :])
+    rows, columns = likely.any(1), likely.any(0)
+    left, right, likely = left[rows], right[columns], likely[rows][:, columns]
     if not len(left):
         return []
     used = np.union1d(left, right)
     common = _overlaps([sets[i] for i in used], np.searchsorted(used, left), np.searchsorted(used, right))
     sizes = np.array([len(s) for s in sets])
-    union = sizes[left][:, None] + sizes[right][None, :] - common
-    linked = likely & (100 * common >= percent * union)
-    neighbours: dict[int, list[int]] = {}
-    for a, row in zip(left, linked):
-        if row.any():
-            found = right[row]
-            neighbours[int(a)] = found
-    # A breadth-first walk over the links; only tree links leave the task.
-    backward: dict[int, list[int]] = {}
-    for b, column in zip(right, linked.T):
-        if column.any():
-            backward[int(b)] = left[column]
+    linked = likely & (100 * common >= percent * (sizes[left][:, None] + sizes[right][None, :] - common))
+    forward = {int(a): right[row] for a, row in zip(left, linked) if row.any()}
+    backward = {int(b): left[column] for b, column in zip(right, linked.T) if column.any()}
+    # A walk over the links from each smallest item; only tree links leave the task.
     seen, links = np.zeros(len(sets), bool), []
     for root in np.argsort(ids, kind="stable"):
         if seen[root]:
@@ -156,7 +146,7 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarr
         seen[root], queue = True, [int(root)]
         while queue:
             node = queue.pop()
-            for table in (neighbours, backward):
+            for table in (forward, backward):
                 if node in table:
                     fresh = table[node][~seen[table[node]]]
                     seen[fresh] = True
@@ -165,6 +155,16 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarr
     return links
 
 
+def block_sides(own: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to compare with each other: all with all in one block, else one block with the other."""
+    rows = np.arange(len(own))
+    return (rows, rows) if low == high else (rows[own == low], rows[own == high])
+
+
+def link_table(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def _compare(width: int, percent: int):
     def compare(group: pa.Table) -> pa.Table:
         ids, own = group["doc_id"].to_numpy(), group["own"].to_numpy()
@@ -177,9 +177,10 @@ def _compare(width: int, percent: int):
             rows = part.first + np.repeat(np.arange(len(part)), np.diff(least_bounds))
             signatures[rows, ((least >> np.uint64(32)) * np.uint64(COORDINATES)) >> np.uint64(32)] = least
             sets += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        side = np.zeros(len(ids), np.int8) if low == high else np.where(own == low, 1, 2)
-        links = spanning_links(ids, sets, signatures, side, percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        left, right = block_sides(own, low, high)
+        need = needed_matches((signatures != 0).sum(1))
+        likely = _agreements(signatures[left], signatures[right]) >= np.maximum(need[left][:, None], need[right][None, :])
+        return link_table(spanning_links(ids, sets, left, right, likely, percent))
     return compare
 
 
@@ -212,9 +213,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     copied = filled.join(copies, ["set_hash", "n_shingles"]).where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     representatives = filled.join(copied.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_anti")
 
-    _groups_to_compare(_prefix_postings(representatives)).write.parquet(f"{folder}/groups")
+    groups_to_compare(_prefix_postings(representatives)).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-    similar = (groups.join(texts, "doc_id")
+    similar = (groups.hint("merge").join(texts, "doc_id")
                .groupBy("centre", "low", "high")
                .applyInArrow(_compare(width, percent), "a long, b long"))
     components = connected_components(spark, copied.unionByName(similar))
