@@ -198,7 +198,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     one row per passage: ``doc_id``, ``start_word`` and ``end_word`` (exclusive),
     ``n_words``, and ``other_doc_id``, the smallest document it was compared
-    with.  Overlapping passages of a document are merged.  A-Z match a-z.
+    with.  Overlapping passages of a document are merged.  A-Z match a-z.  Each
+    passage is extended along the copies that sort next to it, so a few words at
+    its ends that only a more distant copy shares may be left out.
 
     Passages that repeat only within one document are not reported, nor are
     repeated rows of one ``doc_id`` (they count as one document).  NULL, empty

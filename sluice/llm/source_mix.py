@@ -103,7 +103,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, mixture: Mixture = Mixture
     count as separate documents.  An empty table gives an empty result.
 
     The documents of a source are laid out in shards, in an order drawn from
-    the seed, and each shard is cut into blocks of equal words.  The source's
+    the seed, and each shard is cut into equal blocks of about 32 words.  The source's
     blocks are shared over its shards in proportion to their words.  A shard's
     quota takes all of its blocks as often as it can; the rest is one run of
     blocks from a seeded start, so that few documents are cut.
@@ -127,15 +127,15 @@ def _take_blocks(placed: DataFrame, seed: int) -> DataFrame:
     laid = (placed
             .withColumn("shard_size", F.expr(f"sum(size) over ({shard})"))
             .withColumn("start", F.expr(f"sum(size) over ({shard} order by draw, doc_id, size rows unbounded preceding) - size"))
-            .withColumn("slots", count(f"ceil(shard_size / {BLOCK_WORDS})"))
+            .withColumn("slots", count(f"if(shard_size = 0, 0, greatest(1, floor(shard_size / {BLOCK_WORDS} + 0.5)))"))
             .withColumn("quota", count("floor(blocks * (shard_size / greatest(source_size, 1)) + 0.5)"))
             .withColumn("quota", F.least("quota", F.col("slots") * MAX_REPEATS))
             .withColumn("copies", count("if(slots = 0, 0, quota div greatest(slots, 1))"))
             .withColumn("extra", F.expr("quota - copies * slots"))
             .withColumn("first", F.expr(f"pmod(xxhash64({seed}, source, shard), greatest(slots, 1))")))
     # The run of extra blocks may pass the end of the shard and go on at its start.
-    begin, end = F.col("first") * BLOCK_WORDS, (F.col("first") + F.col("extra")) * BLOCK_WORDS
-    wrapped = F.greatest(F.lit(0), F.col("first") + F.col("extra") - F.col("slots")) * BLOCK_WORDS
+    edge = lambda block: F.expr(f"(({block}) * shard_size) div greatest(slots, 1)")
+    begin, end, wrapped = edge("first"), edge("least(first + extra, slots)"), edge("greatest(0, first + extra - slots)")
     finish = F.col("start") + F.col("size")
     inside = lambda low, high: F.greatest(F.lit(0), F.least(high, finish) - F.greatest(low, F.col("start")))
     return (laid
