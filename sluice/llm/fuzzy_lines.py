@@ -133,10 +133,9 @@ def fuzzy_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts.mapInArrow(_sign_lines, LINE_SCHEMA).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
 
-    # Equal lines have equal bands, so any row of a line stands for all of them.
+    # Values that equal lines alone share drop out when their postings are merged.
     banded = lines.select(F.col("line_id").alias("doc_id"), F.explode("bands").alias("value"))
-    shared = (banded.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low <> high").select("value"))
+    shared = banded.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
     postings = banded.join(shared, "value").distinct()
     weights = postings.groupBy("doc_id").agg(F.count("*").alias("weight"))
     groups_to_compare(postings.join(weights, "doc_id")).write.parquet(f"{folder}/groups")

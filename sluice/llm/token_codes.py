@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from sluice.llm.words import release_memory
 
 JOINED_WORDS = 500
+# Encodings hold far more than ids, so only this many exist at a time.
+ENCODINGS_AT_ONCE = 20
 # Words remembered per worker; when full, the memory starts afresh.
 MAX_WORDS = 400_000
 
@@ -32,20 +36,24 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.bounds = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
 
+    def _encodings(self, texts: list[str]) -> Iterator[Encoding]:
+        for first in range(0, len(texts), ENCODINGS_AT_ONCE):
+            yield from self.tokenizer.encode_batch_fast(texts[first:first + ENCODINGS_AT_ONCE], add_special_tokens=False)
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words, joined by a special token that no word holds."""
         plain = [w for w in words if self.mark and self.mark not in w]
         odd = [w for w in words if not self.mark or self.mark in w]
         joined = [self.mark.join(plain[i:i + JOINED_WORDS]) for i in range(0, len(plain), JOINED_WORDS)]
         end = self.bounds[-1][-1]
-        for encoded in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        for encoded in self._encodings(joined):
             ids = np.array(encoded.ids, np.uint32)
             cuts = np.flatnonzero(ids == self.mark_id)
             counts = np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
             self.ids.append(np.delete(ids, cuts))
             self.bounds.append(end + np.cumsum(counts))
             end = self.bounds[-1][-1]
-        for encoded in self.tokenizer.encode_batch_fast(odd, add_special_tokens=False):
+        for encoded in self._encodings(odd):
             self.ids.append(np.array(encoded.ids, np.uint32))
             self.bounds.append(np.array([end + len(encoded.ids)]))
             end = self.bounds[-1][-1]
@@ -66,7 +74,10 @@ class WordEncoder:
         starts, counts = bounds[places], bounds[places + 1] - bounds[places]
         ends = np.concatenate([[0], np.cumsum(counts)])
         picked = ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
-        return picked, ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        bounds = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        del words, coded
+        release_memory()
+        return picked, bounds
 
 
 @lru_cache(maxsize=2)

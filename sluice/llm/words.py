@@ -55,6 +55,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Hand freed Arrow memory back to the system: workers live on for many tasks, and share a machine."""
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass
 class TextSlice:
     """Some consecutive documents: their bytes, and where each one starts in them."""
@@ -86,6 +91,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYT
         last = min(max(last, first + 1), len(column))
         yield TextSlice(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    release_memory()
 
 
 @dataclass
