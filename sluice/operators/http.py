@@ -90,18 +90,23 @@ class HttpClient:
         return status, text, self.policy.attempts, error
 
 
+ANSWERS_HELD = 32
+
+
 def fetch_with_retry(requests: DataFrame, client: HttpClient, url: str = "url", body: str | None = None) -> DataFrame:
     """Send the request of every row and append ``status, body, attempts, error``.
 
-    The input columns travel with the outcome.  At most ``partitions x
-    concurrency`` requests are in flight.
+    The input columns travel with the outcome.  Requests are dealt over as many
+    tasks as the session runs at once (a given number, since adaptive execution
+    would merge such small rows into one task); at most ``tasks x concurrency``
+    are in flight, and a task holds at most ``ANSWERS_HELD`` answers.
     """
     out_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in requests.schema.fields)}, " \
                  f"{OUTCOME_SCHEMA.replace('body STRING', 'response STRING')}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, client.concurrency)) as pool:
-            for batch in batches:
+            for batch in (b.iloc[i:i + ANSWERS_HELD] for b in batches for i in range(0, len(b), ANSWERS_HELD)):
                 bodies = batch[body] if body else [None] * len(batch)
                 results = list(pool.map(lambda args: client.send(*args), zip(batch[url], bodies)))
                 out = batch.copy()
@@ -111,7 +116,8 @@ def fetch_with_retry(requests: DataFrame, client: HttpClient, url: str = "url",
                 out["error"] = [r[3] for r in results]
                 yield out
 
-    return requests.mapInPandas(run, out_schema)
+    tasks = requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks).mapInPandas(run, out_schema)
 
 
 def http_lookup(df: DataFrame, url: Column, client: HttpClient) -> DataFrame:

@@ -1,176 +1,51 @@
 """Row positions, page plans, page slices, chunks and exact samples.
 
 Positions in a global order are computed without a single-partition window:
-the ordering key is cut into value ranges at approximate quantiles, each range
-is numbered with ``row_number`` inside its own partition, and the running
-count of the earlier ranges is added.  A key value (or NULL) that holds more
-rows than a range should is dealt over several parts, each numbered by its
-own task, since equal keys may take their positions in any order.  The table
-of range parts has at most a few thousand rows, so it is the only thing
-broadcast.
+rows are dealt over range partitions by the key, numbered inside each one by
+the task that sorts it, and shifted by the number of rows in the partitions
+before.  A seeded random number breaks ties, so a key value (or NULL) that
+holds a large share of the rows is spread over several partitions too.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per value range when positions are assigned; a range is sorted by one task.
-ROWS_PER_RANGE = 1_000_000
-MIN_ROWS_PER_RANGE = 50_000
-MAX_RANGES = 1024
-# Relative rank error of the quantile sketch: 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+from sluice.session import fresh_folder
 
+# Rows that one task sorts and numbers.
+ROWS_PER_PART = 250_000
+# Low bits of ``monotonically_increasing_id`` that count rows within a partition.
+ROW_BITS = 33
 
-def _range_index(key: Column, bounds: Sequence) -> Column:
-    """Index of the range holding ``key``: the number of bounds <= key (NULL -> 0).
 
-    Built as a balanced tree of comparisons, so it costs log2(ranges) compares
-    per row and stays inside generated code.
-    """
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return F.when(key.isNull(), F.lit(0)).otherwise(build(0, len(bounds)))
-
-
-@dataclass(frozen=True)
-class KeyLayout:
-    """How rows are cut into ordered parts for numbering.
-
-    ``bounds`` cut the key into value ranges.  ``hot`` maps a range index to a
-    key value (``None`` for NULL) that alone holds more rows than a range
-    should, and the number of parts its rows are spread over.  Rows with equal
-    keys may take their positions in any order, so a hot value's rows are
-    dealt round-robin over its parts instead of being sorted by one task.
-    """
-
-    bounds: list
-    hot: dict = field(default_factory=dict)
-    rows: int | None = None
-
-
-def key_layout(df: DataFrame, key: str, min_rows_per_range: int = MIN_ROWS_PER_RANGE) -> KeyLayout:
-    """Range bounds and hot values of ``key`` from one aggregation pass.
-
-    The pass gives the row count, the non-NULL count and a fixed grid of
-    approximate quantiles; the number of ranges is chosen from the count and
-    the boundaries are taken from the grid.  A value that fills many grid
-    steps (or a NULL share) larger than one range is marked hot.  The layout is
-    fixed once per job, so every later pass puts a row into the same range.
-    The quantiles have the key's own type, so rows are compared exactly.
-    """
-    grid = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("non_null"),
-                   F.percentile_approx(key, grid, QUANTILE_ACCURACY).alias("q")).first()
-    rows, non_null = int(stats["n"]), int(stats["non_null"])
-    parallel = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / min_rows_per_range))
-    n_ranges = max(1, min(MAX_RANGES, max(math.ceil(rows / ROWS_PER_RANGE), parallel)))
-    quantiles = stats["q"] or []
-    if n_ranges == 1 or not quantiles:
-        return KeyLayout([], {}, rows)
-    cuts = [quantiles[round(i * MAX_RANGES / n_ranges) - 1] for i in range(1, n_ranges)]
-    bounds = sorted(set(c for c in cuts if c is not None))
-    per_range = rows / n_ranges
-    hot = {}
-    nulls = rows - non_null
-    if nulls > per_range:
-        hot[0] = (None, math.ceil(nulls / per_range))
-    for value, steps in Counter(quantiles).items():
-        parts = math.ceil(steps / MAX_RANGES * non_null / per_range)
-        idx = bisect.bisect_right(bounds, value)
-        if parts >= 2 and idx not in hot:
-            hot[idx] = (value, parts)
-    return KeyLayout(bounds, hot, rows)
-
-
-def key_ranges(df: DataFrame, key: str) -> list:
-    """Range boundaries of ``key``; see :func:`key_layout`."""
-    return key_layout(df, key).bounds
-
-
-def key_ranges_and_count(df: DataFrame, key: str) -> tuple[list, int]:
-    """Range boundaries of ``key`` and the row count; see :func:`key_layout`."""
-    layout = key_layout(df, key)
-    return layout.bounds, layout.rows
-
-
-def _part_index(key: Column, rng: Column, hot: dict) -> Column:
-    """Part of a row inside its range: 0 unless the range holds a hot value.
-
-    In a range with hot value ``v`` the parts are, in key order: rows below
-    ``v``, then ``v``'s rows dealt over ``parts`` parts, then rows above ``v``.
-    For a hot NULL the NULL rows come first.
-    """
-    part = F.lit(0)
-    deal = F.monotonically_increasing_id()
-    for idx, (value, parts) in hot.items():
-        spread = F.pmod(deal, F.lit(parts))
-        if value is None:
-            inside = F.when(key.isNull(), spread).otherwise(F.lit(parts))
-        else:
-            inside = (F.when(key < F.lit(value), F.lit(0)).when(key == F.lit(value), spread + 1)
-                      .otherwise(F.lit(parts + 1)))
-        part = F.when(rng == F.lit(idx), inside).otherwise(part)
-    return part.cast("int")
-
-
-def _place(df: DataFrame, key: str, layout: KeyLayout) -> DataFrame:
-    """Add ``_range`` and ``_part``.
-
-    Dealing hot rows is not repeatable, so when there are hot values the
-    placed rows are written once to the shared checkpoint folder and read
-    back: the counting pass and the numbering pass (and any retried task)
-    then see the same parts.
-    """
-    rng = _range_index(F.col(key), list(layout.bounds))
-    placed = df.withColumn("_range", rng)
-    if not layout.hot:
-        return placed.withColumn("_part", F.lit(0))
-    from sluice.session import fresh_folder
-
-    placed = placed.withColumn("_part", _part_index(F.col(key), F.col("_range"), layout.hot))
-    folder = fresh_folder(df.sparkSession, "placed-rows")
-    placed.write.parquet(folder)
-    return df.sparkSession.read.schema(placed.schema).parquet(folder)
-
-
-def assign_positions(df: DataFrame, key: str, position: str = "position",
-                     bounds: Sequence | None = None, tiebreak: Sequence[str] = (),
-                     layout: KeyLayout | None = None) -> DataFrame:
+def assign_positions(df: DataFrame, key: str, position: str = "position", tiebreak: Sequence[str] = (),
+                     rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Add the 0-based position of each row in ``key`` order.
 
     Rows with equal keys get distinct consecutive positions (in ``tiebreak``
-    order, otherwise any order).  NULL keys come first.  Without a tiebreak a
-    hot key's rows are numbered by several tasks; with one, each range is
-    numbered by one task in full order.
+    order, otherwise any order).  NULL keys come first.  The numbered rows are
+    written once to the shared folder, so counting, shifting and any retried
+    task see the same order.
     """
-    if layout is None:
-        layout = KeyLayout(list(bounds)) if bounds is not None else key_layout(df, key)
-    if tiebreak:
-        layout = KeyLayout(layout.bounds, {}, layout.rows)
-    placed = _place(df, key, layout)
-    sizes = placed.groupBy("_range", "_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per part: at most the ranges plus the hot parts, a bounded running sum.
-    offsets = sizes.select(
-        "_range", "_part",
-        (F.sum("_size").over(Window.orderBy("_range", "_part")) - F.col("_size")).alias("_offset"))
-    order = [F.col(key).asc_nulls_first()] + [F.col(c) for c in tiebreak]
-    numbered = placed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_range", "_part").orderBy(*order)))
-    return (numbered.join(F.broadcast(offsets), ["_range", "_part"])
-            .withColumn(position, (F.col("_offset") + F.col("_rn") - 1).cast("bigint"))
-            .drop("_range", "_part", "_rn", "_offset"))
+    spark, folder = df.sparkSession, fresh_folder(df.sparkSession, "positions")
+    parts = max(1, math.ceil(df.count() / rows_per_part))
+    order = [F.col(c).asc_nulls_first() for c in (key, *tiebreak)] + [F.col("_tie")]
+    numbered = (df.withColumn("_tie", F.rand(11)).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                .drop("_tie").withColumn("_row", F.monotonically_increasing_id()))
+    numbered.write.parquet(folder)
+    placed = (spark.read.schema(numbered.schema).parquet(folder)
+              .withColumn("_part", F.shiftright("_row", ROW_BITS)))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per part.
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    return (placed.join(offsets, "_part")
+            .withColumn(position, F.col("_offset") + F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
+            .select(*df.columns, position))
 
 
 def assign_batches(df: DataFrame, key: str, size: int, batch: str = "batch",
@@ -198,53 +73,34 @@ def plan_pages(counts: DataFrame, size: int, n: str = "row_count") -> DataFrame:
 
 
 def page_slice(df: DataFrame, key: str, start: int, limit: int, position: str | None = None,
-               layout: KeyLayout | None = None) -> DataFrame:
+               rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Rows at positions ``[start, start + limit)`` in ``key`` order.
 
-    The sizes of the range parts are counted first (a scan of the key column
-    only when no value is hot); only the parts that overlap the page are then
-    read, with their key bounds pushed into the scan, and numbered, each part
-    by its own task.  Rows with
-    equal keys are in no fixed order, so with repeated keys pages taken by
-    separate calls are disjoint only when the input keeps its order.
+    The key column alone is put in order to find the first and last key of the
+    page; only rows between those two are then read, with the bounds pushed
+    into the scan, and numbered.  Rows with equal keys are in no fixed order,
+    so with repeated keys pages taken by separate calls are disjoint only when
+    the input keeps its order.
     """
     if start < 0 or limit < 0:
         raise ValueError("start and limit must not be negative")
-    layout = layout or key_layout(df, key)
-    bounds = layout.bounds
-    placed = _place(df, key, layout)
-    sizes = {(r["_range"], r["_part"]): r["_size"] for r in
-             placed.groupBy("_range", "_part").agg(F.count(F.lit(1)).alias("_size")).collect()}
-    offset = 0
-    wanted = []
-    for part in sorted(sizes):
-        size = sizes[part]
-        if size and offset < start + limit and offset + size > start:
-            wanted.append((part, offset))
-        offset += size
-    if limit == 0 or not wanted:
+    keys = assign_positions(df.select(key), key, "_pos", rows_per_part=rows_per_part)
+    inside = (F.col("_pos") >= start) & (F.col("_pos") < start + limit)
+    ends = keys.where(inside).agg(F.count("*").alias("n"), F.min(F.struct("_pos", key)).alias("first"),
+                                  F.max(F.struct("_pos", key)).alias("last")).first()
+    if not ends["n"]:
         empty = df.where(F.lit(False))
         return empty if position is None else empty.withColumn(position, F.lit(0).cast("bigint"))
-    first, last = wanted[0][0][0], wanted[-1][0][0]
-    cond = F.lit(True)
-    if first > 0:
-        cond = cond & (F.col(key) >= F.lit(bounds[first - 1]))
-    if last < len(bounds):
-        cond = cond & (F.col(key) < F.lit(bounds[last]))
-    if first == 0:
-        cond = cond | F.col(key).isNull()
-    # Each overlapping part is numbered by its own task and shifted by the
-    # count of the parts before it; the offsets table has one row per part.
-    offsets = df.sparkSession.createDataFrame(
-        [(rng, part, off) for (rng, part), off in wanted], "_range INT, _part INT, _offset BIGINT")
-    w = Window.partitionBy("_range", "_part").orderBy(F.col(key).asc_nulls_first())
-    numbered = (placed.where(cond).join(F.broadcast(offsets), ["_range", "_part"])
-                .withColumn("_pos", F.col("_offset") + F.row_number().over(w) - 1))
-    page = (numbered.where((F.col("_pos") >= start) & (F.col("_pos") < start + limit))
-            .drop("_range", "_part", "_offset"))
-    if position:
-        return page.withColumnRenamed("_pos", position)
-    return page.drop("_pos")
+    low, high = ends["first"][key], ends["last"][key]
+    before = keys.where(F.col(key).eqNullSafe(F.lit(low))).agg(F.min("_pos")).first()[0]
+    if high is None:
+        wanted = F.col(key).isNull()
+    else:
+        wanted = (F.col(key) <= F.lit(high)) & (F.lit(True) if low is None else F.col(key) >= F.lit(low))
+        wanted = wanted | F.col(key).isNull() if low is None else wanted
+    numbered = assign_positions(df.where(wanted), key, "_pos", rows_per_part=rows_per_part)
+    page = numbered.withColumn("_pos", F.col("_pos") + F.lit(before)).where(inside)
+    return page.withColumnRenamed("_pos", position) if position else page.drop("_pos")
 
 
 def sample_exact(df: DataFrame, n: int, key: str, seed: int | None = None) -> DataFrame:

@@ -54,17 +54,15 @@ def match_scores_paged_copy(spark: SparkSession, tables_dir: str, size: int = 80
     """Count, cut into pages of ``size`` in ``match_id`` order, copy every page in
     parallel and read back the union with each row's page fields.
 
-    The parallel units are the key ranges of the position step: each task
-    copies a run of consecutive pages.  A folder per 80-row page would turn a
-    large table into millions of tiny files, so the page stays a column.
+    Every page is copied whole by one task.  A folder per 80-row page would turn
+    a large table into millions of tiny files, so the page stays a column.
     """
     target = target or fresh_folder(spark, "match_scores_copy")
     df = matches(spark, tables_dir)
-    layout = paging.key_layout(df, "match_id")
-    n = layout.rows
-    positioned = paging.assign_positions(df, "match_id", layout=layout)
+    n = df.count()
+    positioned = paging.assign_positions(df, "match_id")
     pages = positioned.withColumn("page", F.expr(f"position div {int(size)}")).drop("position")
-    pages.write.mode("overwrite").parquet(target)
+    pages.repartition("page").write.mode("overwrite").parquet(target)
     copied = spark.read.schema(f"{SCHEMAS['match_scores']}, page BIGINT").parquet(target)
     return copied.select(
         "page", (F.col("page") * F.lit(size)).alias("batch_start"),

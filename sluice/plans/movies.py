@@ -231,8 +231,8 @@ def movie_snapshot_backfill(spark: SparkSession, tables_dir: str, catchup: bool
     runs = F.array(*[F.struct(F.lit(as_utc(s)).alias("logical_date"), F.lit(run_id(s)).alias("run_id"))
                      for s in starts])
     stamped = base.select("*", F.inline(runs))
-    # One task per run folder keeps the file count at one per run.
-    snapshot_replace_many(stamped.repartition("run_id"), target)
+    # Rows of a run go to one task where they fit, so runs have few files; adaptive execution splits larger ones.
+    snapshot_replace_many(stamped.hint("rebalance", "run_id"), target)
     ids = [run_id(s) for s in starts]
     written = set(fs.list_names(spark, target))
     for rid in ids:

@@ -77,15 +77,16 @@ def weather_collection(spark: SparkSession, tables_dir: str, run=DEFAULT_RUN, jo
 
     The CSV's key is ``{job}/{run as ISO time}.csv`` (stored with ``:`` as
     ``%3A``, see :func:`sluice.functions.keys.storage_path`); a rerun replaces it.  The staged
-    parts are removed after publication.  Returns the published rows.
+    parts are removed after publication, also when it fails.  Returns the published rows.
     """
     bucket = bucket or fresh_folder(spark, "weatherdata")
     staging = fresh_folder(spark, "staging")
-    stage_rows(weather_rows(spark, tables_dir, run), staging)
-    merged = sources.json_parts_scan(spark, staging, OUTPUT_SCHEMA)
     target = f"{bucket}/{K.storage_path(K.publish_key(job, run_iso(as_utc(run))))}"
-    sinks.csv_consolidate(merged, target)
-    fs.remove_own(spark, staging)
+    try:
+        stage_rows(weather_rows(spark, tables_dir, run), staging)
+        sinks.csv_consolidate(sources.json_parts_scan(spark, staging, OUTPUT_SCHEMA), target)
+    finally:
+        fs.remove_own(spark, staging)
     return sources.read_csv(spark, target, OUTPUT_SCHEMA)
 
 

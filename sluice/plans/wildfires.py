@@ -157,7 +157,8 @@ def dataset_file_producer(spark: SparkSession, tables_dir: str, pages: int = 5,
     numbered = first.withColumn("_pos", F.row_number().over(Window.orderBy("FOD_ID")) - 1)
     objects = (numbered.withColumn("object_key", K.fixed_key(F.expr(f"_pos div {int(size)}")))
                .drop("_pos"))
-    sinks.csv_replace_keys(objects, f"{bucket}/objects", "object_key")
+    # The folder holds this producer's objects alone, so objects of a longer earlier run go too.
+    sinks.csv_write_batches(objects, f"{bucket}/objects", "object_key")
     # The dataset update is signalled only after every object is written.
     spark.createDataFrame([(f"{bucket}/objects", as_utc(run))], "dataset STRING, updated_at TIMESTAMP") \
         .write.mode("append").parquet(f"{bucket}/_updates")

@@ -23,9 +23,10 @@ def csv_replace(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Replace the object at ``path`` wholly with ``df`` as CSV.
 
     ``single_file`` gathers the rows into one file, as a published object is
-    one file; it is meant for bounded outputs such as one run's result.
+    one file; it is meant for bounded outputs such as one run's result.  Only
+    the writing happens in one task, not what comes before it.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
@@ -39,12 +40,6 @@ def csv_write_batches(df: DataFrame, folder: str, batch: str) -> None:
        .partitionBy(batch).csv(folder))
 
 
-def csv_replace_keys(df: DataFrame, folder: str, key: str) -> None:
-    """Replace the objects named in ``key`` under ``folder``; other objects stay."""
-    (df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .options(**CSV_WRITE_OPTIONS).partitionBy(key).csv(folder))
-
-
 def csv_consolidate(parts: DataFrame, path: str) -> None:
     """Merge a run's staged parts into the one CSV object at ``path``, replacing it.
 

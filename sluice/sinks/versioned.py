@@ -38,8 +38,10 @@ class VersionedTable:
                 return name
         return None
 
-    def is_committed(self, spark: SparkSession, version: str) -> bool:
-        return fs.exists(spark, f"{self.root}/{version}/{MARKER}")
+    def holds(self, spark: SparkSession, source: str) -> bool:
+        """Whether a committed version was written by ``source`` (see :meth:`replace`)."""
+        return any(fs.read_text(spark, f"{self.root}/{name}/{MARKER}") == source
+                   for name in fs.list_names(spark, self.root) if _version_number(name) is not None)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version; an empty table with the schema when none exists."""
@@ -52,17 +54,16 @@ class VersionedTable:
         numbers = [_version_number(n) for n in fs.list_names(spark, self.root)]
         return f"v={max([n for n in numbers if n is not None], default=0) + 1:012d}"
 
-    def replace(self, df: DataFrame, version: str | None = None) -> str:
-        """Write ``df`` as a new version, then commit it.
+    def replace(self, df: DataFrame, source: str = "") -> str:
+        """Write ``df`` as a new version, then commit it; returns the version.
 
         The plan of ``df`` may read the current version: the new files go to a
-        new folder, so the input stays intact until the commit.  ``version``
-        lets an idempotent caller (a micro-batch) name the version it owns; a
-        replayed batch rewrites its own folder, which is invisible until its
-        marker is written again.
+        new folder, so the input stays intact until the commit.  ``source``
+        names what the version was made from and is kept in its marker, so that
+        a caller that may run twice can ask whether it is done.
         """
         spark = df.sparkSession
-        version = version or self._next_version(spark)
-        df.write.mode("overwrite").parquet(f"{self.root}/{version}")
-        fs.write_text(spark, f"{self.root}/{version}/{MARKER}", "")
+        version = self._next_version(spark)
+        df.write.parquet(f"{self.root}/{version}")
+        fs.write_text(spark, f"{self.root}/{version}/{MARKER}", source)
         return version

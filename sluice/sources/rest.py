@@ -69,6 +69,4 @@ def rest_paged_scan(spark: SparkSession, base: str, endpoint: str, schema: str,
         raise ValueError("give pages, count or count_endpoint")
     params = [("start", F.col("batch_start")), ("limit", page_size)] + [("columns", c) for c in (columns or [])]
     requests = plan.select("page", "batch_start", request_url(base, endpoint, params).alias("url"))
-    # One page per task slot: repartition so that pages are fetched in parallel.
-    requests = requests.repartition(F.col("page"))
     return rest_fetch(requests, schema, client).drop("url")

@@ -9,7 +9,7 @@ from sluice.operators import relational as rel
 from sluice.session import fresh_folder
 from sluice.sinks.versioned import VersionedTable
 from sluice.sources.tables import read_table, stream_table
-from sluice.streaming.common import append_files, run_to_end
+from sluice.streaming.common import append_files, run_to_end, stream_identity, versioned_upsert
 
 INTERVAL_SCHEMA = "logical_date TIMESTAMP, interval_end TIMESTAMP, n_rows BIGINT, n_rated BIGINT, avg_rating DOUBLE"
 TOTALS_SCHEMA = "id BIGINT, imdb_id STRING, movie_title STRING, avg_rating DOUBLE, num_ratings BIGINT"
@@ -39,29 +39,20 @@ def ratings_interval_stream(spark: SparkSession, tables_dir: str, every: str = "
     return spark.read.schema(INTERVAL_SCHEMA).parquet(output)
 
 
-def movie_totals_upsert(spark: SparkSession, films: DataFrame, table: VersionedTable):
+def movie_totals_upsert(spark: SparkSession, films: DataFrame, table: VersionedTable, stream_id: str):
     """``foreachBatch`` body: merge the changed movies' running totals into ``table``.
 
     The streaming aggregation keeps per-movie sums in its state store and hands
-    over only the movies a micro-batch changed.  Each batch writes one version
-    named by its batch id and then commits it; a replayed batch whose version is
-    committed does nothing, and one that died earlier rewrites its own
-    uncommitted folder, so no rating is counted twice.
+    over only the movies a micro-batch changed.
     """
     movies = rel.dedupe_by_key(films, ["id", "imdbId"], "title")
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        version = f"v={batch_id:012d}"
-        if table.is_committed(spark, version):
-            return  # a replay of a batch whose version is already complete
-        rows = changed.join(movies, changed["movieId"] == movies["id"]).select(
+    def rows_of(changed: DataFrame) -> DataFrame:
+        return changed.join(movies, changed["movieId"] == movies["id"]).select(
             "id", F.col("imdbId").alias("imdb_id"), F.col("title").alias("movie_title"),
             (F.col("_sum") / F.col("_n")).alias("avg_rating"), F.col("_n").alias("num_ratings"))
-        current = table.read(spark)
-        kept = current.join(rows.select("id", "imdb_id"), ["id", "imdb_id"], "left_anti")
-        table.replace(kept.unionByName(rows), version=version)
 
-    return upsert
+    return versioned_upsert(spark, table, stream_id, ["id", "imdb_id"], rows_of)
 
 
 def movie_rating_upsert_stream(spark: SparkSession, tables_dir: str, table_root: str | None = None,
@@ -74,7 +65,8 @@ def movie_rating_upsert_stream(spark: SparkSession, tables_dir: str, table_root:
         F.col("movieId").isNotNull() & F.col("rating").isNotNull())
     totals = rel.rating_sums(ratings)
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(movie_totals_upsert(spark, read_table(spark, tables_dir, "films"), table)))
+              .foreachBatch(movie_totals_upsert(spark, read_table(spark, tables_dir, "films"), table,
+                                                stream_identity(spark, checkpoint))))
     run_to_end(writer)
     return table.read(spark)
 

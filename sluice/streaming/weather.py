@@ -9,7 +9,7 @@ from sluice.plans.weather import FLAT_COLUMNS, OUTPUT_SCHEMA, flatten
 from sluice.session import fresh_folder
 from sluice.sinks.versioned import VersionedTable
 from sluice.sources.tables import read_table, stream_table
-from sluice.streaming.common import run_to_end
+from sluice.streaming.common import run_to_end, stream_identity, versioned_upsert
 
 
 def latest_answers(answers: DataFrame) -> DataFrame:
@@ -23,19 +23,15 @@ def latest_answers(answers: DataFrame) -> DataFrame:
             .select("city_id", "_a.requested_at", "_a.response_id", "_a.body"))
 
 
-def weather_upsert(spark: SparkSession, cities: DataFrame, table: VersionedTable):
+def weather_upsert(spark: SparkSession, cities: DataFrame, table: VersionedTable, stream_id: str):
+    """``foreachBatch`` body: replace the readings of the cities a micro-batch changed."""
     city_cols = cities.select(F.col("id").alias("city_id"), F.col("city_ascii").alias("city"), "country", "iso3")
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        version = f"v={batch_id:012d}"
-        if table.is_committed(spark, version):
-            return  # a replay of a batch whose version is already complete
-        rows = flatten(changed.join(city_cols, "city_id")).select(
+    def rows_of(changed: DataFrame) -> DataFrame:
+        return flatten(changed.join(city_cols, "city_id")).select(
             "city_id", "city", "country", "iso3", *FLAT_COLUMNS, F.col("requested_at").alias("timestamp"))
-        kept = table.read(spark).join(rows.select("city_id"), "city_id", "left_anti")
-        table.replace(kept.unionByName(rows), version=version)
 
-    return upsert
+    return versioned_upsert(spark, table, stream_id, ["city_id"], rows_of)
 
 
 def weather_latest_stream(spark: SparkSession, tables_dir: str, table_root: str | None = None,
@@ -46,7 +42,8 @@ def weather_latest_stream(spark: SparkSession, tables_dir: str, table_root: str
     checkpoint = checkpoint or f"{base}/_checkpoint"
     answers = latest_answers(stream_table(spark, tables_dir, "weather_responses", max_files_per_trigger))
     writer = (answers.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(weather_upsert(spark, read_table(spark, tables_dir, "world_cities"), table)))
+              .foreachBatch(weather_upsert(spark, read_table(spark, tables_dir, "world_cities"), table,
+                                           stream_identity(spark, checkpoint))))
     run_to_end(writer)
     return table.read(spark)
 

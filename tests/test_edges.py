@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from datetime import datetime, timezone
 
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sluice.operators import intervals as iv
 from sluice.operators import relational as rel
-from sluice.plans import weather as WE
 from sluice.sinks.versioned import VersionedTable
 from sluice.sources.tables import read_table
 from tests.oracle import spark_rows
@@ -41,12 +39,11 @@ def test_interrupted_version_stays_invisible(spark, tmp_path):
 
 
 def test_zip_stops_at_the_shorter_side(spark):
-    # Made-up batch: three cities, answers for only the first and third.
-    cities = spark.createDataFrame([(0, 0, "A"), (0, 1, "B"), (0, 2, "C")], "batch BIGINT, pos INT, city STRING")
-    body = json.dumps({"weather": [{"main": "Sun", "description": "clear"}], "main": {"temp": 1.0}})
-    answers = spark.createDataFrame([(0, 0, body), (0, 1, body)], "batch BIGINT, pos INT, body STRING")
-    paired = cities.join(WE.flatten(answers), ["batch", "pos"]).orderBy("pos").collect()
-    assert [(r["city"], r["weather"]) for r in paired] == [("A", "Sun"), ("B", "Sun")]
+    # Made-up batches: in the first the third city has no answer, the second has no city.
+    cities = spark.createDataFrame([(0, 10, "A"), (0, 20, "B"), (0, 30, "C")], "batch BIGINT, id BIGINT, city STRING")
+    answers = spark.createDataFrame([(0, 7, "sun"), (0, 5, "rain"), (1, 1, "fog")], "batch BIGINT, response_id BIGINT, sky STRING")
+    paired = rel.zip_join(cities, answers, "batch", "id", "response_id").orderBy("pos").collect()
+    assert [(r["pos"], r["city"], r["sky"]) for r in paired] == [(0, "A", "rain"), (1, "B", "sun")]
 
 
 def test_midnight_and_boundaries(spark):
@@ -68,30 +65,21 @@ def _hot_table(spark):
 def test_hot_keys_are_split_and_positions_stay_in_order(spark):
     from sluice.operators import paging
 
-    df = _hot_table(spark)
-    layout = paging.key_layout(df, "k", min_rows_per_range=10)
-    assert layout.rows == 2000
-    hot_values = {value for value, parts in layout.hot.values() if parts >= 2}
-    assert {None, 7} <= hot_values
-    placed = paging._place(df, "k", layout)
-    parts_of_7 = {r["_part"] for r in placed.where("k = 7").select("_part").distinct().collect()}
-    assert len(parts_of_7) >= 2
-    pos = paging.assign_positions(df, "k", layout=layout).collect()
+    numbered = paging.assign_positions(_hot_table(spark), "k", rows_per_part=200)
+    # No task numbers all rows of the most frequent key.
+    assert max(spark.read.parquet(f).where("k = 7").count() for f in numbered.inputFiles()) < 500
+    pos = numbered.collect()
     assert sorted(r["position"] for r in pos) == list(range(2000))
     keys = [r["k"] for r in sorted(pos, key=lambda r: r["position"])]
-    assert keys[:600] == [None] * 600
-    assert keys[600:] == sorted(k for k in keys if k is not None)
+    assert keys == [None] * 600 + [7] * 800 + [1000 + i for i in range(600)]
     assert sorted(r["v"] for r in pos if r["k"] == 7) == list(range(800))
 
 
 def test_pages_over_hot_keys_hold_the_right_keys(spark):
     from sluice.operators import paging
 
-    df = _hot_table(spark)
-    layout = paging.key_layout(df, "k", min_rows_per_range=10)
     ordered = [None] * 600 + [7] * 800 + [1000 + i for i in range(600)]
     for start in (0, 550, 1390, 1990):
-        page = paging.page_slice(df, "k", start, 300, position="p", layout=layout).collect()
-        assert sorted(r["p"] for r in page) == list(range(start, min(2000, start + 300)))
+        page = paging.page_slice(_hot_table(spark), "k", start, 300, position="p", rows_per_part=150).collect()
         got = sorted(page, key=lambda r: r["p"])
-        assert [r["k"] for r in got] == ordered[start:start + 300]
+        assert [(r["p"], r["k"]) for r in got] == list(enumerate(ordered))[start:start + 300]

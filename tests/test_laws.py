@@ -62,6 +62,8 @@ def test_dataset_producer_replaces_objects(spark, tables, tmp_path):
     assert second.count() == 5_000
     assert second.groupBy("object_key").count().where("count <> 1000").count() == 0
     assert spark.read.parquet(f"{bucket}/_updates").count() == 2
+    # Objects that a shorter run does not write are gone.
+    assert W.dataset_file_producer(spark, tables, pages=3, bucket=bucket).count() == 3_000
 
 
 def test_empty_register_gives_only_the_total(spark, tables):

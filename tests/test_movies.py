@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from sluice.operators import relational as rel
 from sluice.plans import movies
@@ -119,4 +118,3 @@ def test_fold_titles(spark):
     from sluice.functions.text import fold_case_accents
     got = sorted((r[0] for r in films.select(fold_case_accents("title")).collect()), key=str)
     assert got == ["eclair noir", "eclair noir", None] or got == [None, "eclair noir", "eclair noir"]
-    assert F is not None

@@ -25,19 +25,17 @@ def test_column_functions_stay_in_the_jvm(spark, tables):
 
 
 def test_positions_are_numbered_in_parallel(spark):
-    df = spark.range(0, 200_000).withColumnRenamed("id", "k").withColumn("k", F.col("k") * 7 % 200_003)
-    plan = _plan(paging.assign_positions(df, "k"))
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
-    assert "hashpartitioning(_range" in plan
+    df = spark.range(0, 20_000).withColumnRenamed("id", "k").withColumn("k", F.col("k") * 7 % 20_011)
+    numbered = paging.assign_positions(df, "k", rows_per_part=3_000)
+    assert len(numbered.inputFiles()) == 7
+    assert [r["position"] for r in numbered.orderBy("k").collect()] == list(range(20_000))
 
 
-def test_page_parts_are_numbered_in_parallel(spark):
-    df = spark.range(0, 200_000).withColumnRenamed("id", "k")
-    page = paging.page_slice(df, "k", 40_000, 100_000)
-    plan = _plan(page)
-    assert "SinglePartition" not in plan
-    assert "hashpartitioning(_range" in plan
-    assert page.count() == 100_000
+def test_page_reads_only_the_rows_between_its_keys(spark, tables):
+    fires = read_table(spark, tables, "wildfires")
+    page = paging.page_slice(fires, "FOD_ID", 4_000, 100, position="p", rows_per_part=1_000)
+    ids = sorted(r["FOD_ID"] for r in fires.select("FOD_ID").collect())
+    assert [(r["p"], r["FOD_ID"]) for r in page.orderBy("p").collect()] == list(enumerate(ids))[4_000:4_100]
 
 
 def test_snapshot_aggregates_ratings_before_the_join(spark, tables):
@@ -51,7 +49,7 @@ def test_scans_read_only_needed_columns(spark, tables):
     plan = _plan(W.register_row_count(spark, tables))
     assert "ReadSchema: struct<>" in plan
     plan = _plan(W.fire_batch_assign(spark, tables))
-    assert "ReadSchema: struct<FOD_ID:bigint>" in plan
+    assert "ReadSchema: struct<FOD_ID:bigint,_row:bigint>" in plan
 
 
 def test_filters_reach_the_scan(spark, tables):

@@ -12,14 +12,13 @@ from sluice.plans import wildfires as W
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 keys = st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=0, max_size=60)
-bounds = st.lists(st.integers(-60, 60), max_size=6).map(lambda b: sorted(set(b)))
 
 
 @SETTINGS
-@given(values=keys, cuts=bounds)
-def test_positions_are_a_permutation_in_key_order(spark, values, cuts):
+@given(values=keys, size=st.integers(3, 70))
+def test_positions_are_a_permutation_in_key_order(spark, values, size):
     df = spark.createDataFrame([(v,) for v in values], "k BIGINT")
-    rows = sorted(paging.assign_positions(df, "k", bounds=cuts).collect(), key=lambda r: r["position"])
+    rows = sorted(paging.assign_positions(df, "k", rows_per_part=size).collect(), key=lambda r: r["position"])
     assert [r["position"] for r in rows] == list(range(len(values)))
     ordered = [r["k"] for r in rows]
     nulls = sum(v is None for v in values)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from sluice.plans import schedules, sensors
 from sluice.streaming import datasets as SD
 from sluice.streaming import ratings as SR
@@ -60,14 +62,31 @@ def test_sensor_stream_agrees_with_batch(spark, tables, tmp_path):
     assert again.count() == len(streamed)
 
 
-def test_replayed_batch_is_skipped(spark, tmp_path):
+@pytest.mark.parametrize("stream", [SR.movie_rating_upsert_stream, SW.weather_latest_stream])
+def test_upsert_resumes_after_a_crash_and_on_a_new_checkpoint(spark, tables, tmp_path, stream):
+    root, ckpt = str(tmp_path / "table"), tmp_path / "ckpt"
+    first = spark_rows(stream(spark, tables, table_root=root, checkpoint=str(ckpt)))
+    # As after a crash between the table's commit and the checkpoint's.
+    last = max((p for p in (ckpt / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (ckpt / "commits" / f".{last.name}.crc").unlink(missing_ok=True)
+    assert spark_rows(stream(spark, tables, table_root=root, checkpoint=str(ckpt))) == first
+    # A new stream's batches have the same numbers, but are no replays.
+    from sluice.sinks.versioned import VersionedTable
+
+    table = VersionedTable(root, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream(spark, tables, table_root=root, checkpoint=str(ckpt)).schema))
+    table.replace(table.read(spark).where("false"))
+    assert spark_rows(stream(spark, tables, table_root=root, checkpoint=str(tmp_path / "other"))) == first
+
+
+def test_a_stream_leaves_few_versions(spark, tmp_path):
     from sluice.sinks.versioned import VersionedTable
+    from sluice.streaming.common import VERSIONS_KEPT
 
     table = VersionedTable(str(tmp_path / "t"), SR.TOTALS_SCHEMA)
     films = spark.createDataFrame([(1, "tt1", "A")], "id BIGINT, imdbId STRING, title STRING")
-    upsert = SR.movie_totals_upsert(spark, films, table)
-    changed = spark.createDataFrame([(1, 8.0, 2)], "movieId BIGINT, _sum DOUBLE, _n BIGINT")
-    upsert(changed, 0)
-    upsert(changed, 0)
-    rows = table.read(spark).collect()
-    assert [(r["id"], r["avg_rating"], r["num_ratings"]) for r in rows] == [(1, 4.0, 2)]
+    upsert = SR.movie_totals_upsert(spark, films, table, "s")
+    for batch in range(VERSIONS_KEPT + 3):
+        upsert(spark.createDataFrame([(1, 8.0 * (batch + 1), 2)], "movieId BIGINT, _sum DOUBLE, _n BIGINT"), batch)
+    assert len([p for p in (tmp_path / "t").iterdir() if p.name.startswith("v=")]) == VERSIONS_KEPT
+    assert [(r["avg_rating"], r["num_ratings"]) for r in table.read(spark).collect()] == [(4.0 * (VERSIONS_KEPT + 3), 2)]

@@ -87,6 +87,15 @@ def test_fetch_with_retry_outcomes(spark):
         HttpClient(method="PUT")
 
 
+def test_requests_are_spread_over_tasks(spark):
+    import os
+
+    client = HttpClient(policy=RetryPolicy(attempts=1, delay=0.0), transport=lambda *request: (200, str(os.getpid())))
+    requests = spark.range(400).select(F.concat(F.lit("http://x/"), "id").alias("url")).coalesce(1)
+    workers = [r["response"] for r in fetch_with_retry(requests, client).collect()]
+    assert len(workers) == 400 and len(set(workers)) > 1
+
+
 def test_lookup_sends_each_request_once(spark):
     from sluice.operators.http import http_lookup
 

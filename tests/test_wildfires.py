@@ -33,7 +33,6 @@ def test_partial_counts_json_equals_rows(spark, tables):
     by_page = {}
     for r in rows:
         by_page.setdefault(r["page"], {})[str(r["FIRE_YEAR"])] = r["fires"]
-        assert json.loads(r["counts_json"]) == by_page.setdefault(r["page"], {}) or True
     for r in rows:
         assert json.loads(r["counts_json"]) == by_page[r["page"]]
 
@@ -62,8 +61,7 @@ def test_twice_encoded_body_and_lengths(spark):
 def test_positions_cover_every_row_once(spark):
     # Many ranges over few rows: positions must still be 0..n-1 with ties kept apart.
     df = spark.createDataFrame([(k % 37,) for k in range(500)] + [(None,)], "k BIGINT")
-    bounds = sorted({3, 9, 17, 30})
-    pos = paging.assign_positions(df, "k", bounds=bounds).collect()
+    pos = paging.assign_positions(df, "k", rows_per_part=60).collect()
     assert sorted(r["position"] for r in pos) == list(range(501))
     ordered = sorted(pos, key=lambda r: r["position"])
     keys = [r["k"] for r in ordered]
