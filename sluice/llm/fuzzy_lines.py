@@ -19,6 +19,9 @@ PERCENT = 75
 BANDS, ROWS = 12, 4
 MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
+# Lines a task remembers, to sign one it has just seen only once.
+RECENT_LINES = 1 << 18
+
 LINE_SCHEMA = "doc_id long, line_no int, line_id long, bands array<long>"
 
 
@@ -71,7 +74,19 @@ def band_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _unseen(line_ids: np.ndarray, recent: np.ndarray) -> np.ndarray:
+    """Marks the lines that neither stand earlier in the array nor in ``recent``, and remembers all of them there."""
+    unseen = np.zeros(len(line_ids), bool)
+    unseen[np.unique(line_ids, return_index=True)[1]] = True
+    slots = line_ids % np.uint64(len(recent))
+    unseen &= recent[slots] != line_ids
+    recent[slots] = line_ids
+    return unseen
+
+
 def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line, and the band values of those that the task has not just signed."""
+    recent = np.zeros(RECENT_LINES, np.uint64)
     for batch in batches:
         ids = batch.column("doc_id").cast(pa.int64())
         for part in text_slices(batch.column("text"), 1 << 18):
@@ -80,11 +95,36 @@ def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             sums, shifts = running_hashes(part, lower=False)
             whole = mix((sums[ends] - sums[starts]) * shifts[starts] + (ends - starts).astype(np.uint64))
-            keys = band_keys(*character_shingles(part, starts, ends))
+            unseen = _unseen(whole, recent)
+            keys = band_keys(*character_shingles(part, starts[unseen], ends[unseen])) if unseen.any() else np.zeros(0, np.uint64)
+            bounds = np.concatenate([[0], np.cumsum(unseen * BANDS)]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": ids.take(pa.array(part.first + rows)), "line_no": pa.array(numbers.astype(np.int32)),
                 "line_id": pa.array(whole.view(np.int64)),
-                "bands": pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))})
+                "bands": pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel().view(np.int64)))})
+
+
+def _shared_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``value`` and ``doc_id``, those whose value another ``doc_id`` has too, without repeats.
+
+    A value's rows may go on in the partitions before and after, so the first
+    and the last row always stay.
+    """
+    values, ids, matched = np.zeros(0, np.int64), np.zeros(0, np.int64), True
+    for batch in batches:
+        # The last row of the batch before waits here for its successor.
+        values = np.concatenate([values, batch.column("value").to_numpy()])
+        ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
+        if not len(values):
+            continue
+        fresh = np.append(True, (values[1:] != values[:-1]) | (ids[1:] != ids[:-1]))
+        values, ids = values[fresh], ids[fresh]
+        same = values[1:] == values[:-1]
+        before = np.append(matched, same)
+        shared = np.flatnonzero(before[:-1] | same)
+        yield pa.record_batch({"doc_id": pa.array(ids[shared]), "value": pa.array(values[shared])})
+        values, ids, matched = values[-1:], ids[-1:], before[-1]
+    yield pa.record_batch({"doc_id": pa.array(ids), "value": pa.array(values)})
 
 
 def _compare_lines(group: pa.Table) -> pa.Table:
@@ -133,12 +173,14 @@ def fuzzy_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts.mapInArrow(_sign_lines, LINE_SCHEMA).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
 
-    # Values that equal lines alone share drop out when their postings are merged.
-    banded = lines.select(F.col("line_id").alias("doc_id"), F.explode("bands").alias("value"))
-    shared = banded.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
-    postings = banded.join(shared, "value").distinct()
-    weights = postings.groupBy("doc_id").agg(F.count("*").alias("weight"))
-    groups_to_compare(postings.join(weights, "doc_id")).write.parquet(f"{folder}/groups")
+    # One sorted pass finds the values that different lines share; a very
+    # frequent value is cut by line, so no task has to take all of its rows.
+    (lines.select(F.col("line_id").alias("doc_id"), F.explode("bands").alias("value"))
+     .repartitionByRange("value", "doc_id").sortWithinPartitions("value", "doc_id")
+     .mapInArrow(_shared_values, "doc_id long, value long").write.parquet(f"{folder}/postings"))
+    postings = spark.read.parquet(f"{folder}/postings")
+    # Line numbers are hashes: the largest in a bucket is a fair centre, the same one in most buckets of similar lines.
+    groups_to_compare(postings.withColumn("weight", F.lit(0))).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
 
     places = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
