@@ -131,7 +131,11 @@ def _compare_lines(group: pa.Table) -> pa.Table:
     ids, sets = group["doc_id"].to_numpy(), []
     for part in text_slices(group["line"]):
         values, bounds = character_shingles(part, part.offsets[:-1], part.offsets[1:])
-        sets += [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        # One sort for all lines costs less than a call of np.unique for each.
+        owners = np.repeat(np.arange(len(part)), np.diff(bounds))
+        values = values[np.lexsort((values, owners))]
+        fresh = np.append(True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1]))
+        sets += np.split(values[fresh], np.searchsorted(owners[fresh], np.arange(1, len(part))))
     left, right = block_sides(group["own"].to_numpy(), group["low"][0].as_py(), group["high"][0].as_py())
     sizes = np.array([len(s) for s in sets])
     smaller, larger = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
