@@ -5,14 +5,15 @@ Everything is a DataFrame or SQL expression, so it runs inside Spark's engine.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.session import fresh_folder
 
 KEY = ["conv_id", "call_id"]
 
+# Step of a call in or behind a cycle; far above any real one.
+NEVER = 1 << 60
+
 # What is wrong with a call's arguments, given its tool's parameters.
 PROBLEMS = """
     case when parameters is null then array('unknown tool')
@@ -29,29 +30,44 @@ PROBLEMS = """
 def order_calls(spark: SparkSession, calls: DataFrame) -> DataFrame:
     """Topological ``step`` of every call: 0 if it needs no other, else one more than the latest it needs.
 
-    ``calls`` has ``conv_id``, ``call_id`` and ``needs`` (call ids of the same
-    conversation; unknown ones are ignored).  Calls in or behind a cycle have
-    no step and are left out.  Each pass places the calls whose needs are all
-    placed, so the number of passes is the length of the longest chain.
+    ``calls`` has one row per ``conv_id`` and ``call_id``, with ``needs`` (call
+    ids of the same conversation; NULL and unknown ones are ignored).  Calls in
+    or behind a cycle have no step and are left out.
+
+    Each pass settles the needs whose step is known and lets the others skip
+    over calls that wait for a single call, adding up the distance.  A chain of
+    n calls so takes about log2(n) passes.  Only calls that wait for several
+    others, one behind the other, take a pass each.
     """
     folder = fresh_folder(spark, "call-order")
-    needs = calls.select(*KEY, F.explode("needs").alias("needed")).distinct()
-    known = calls.select("conv_id", F.col("call_id").alias("needed"))
-    needs.join(known, ["conv_id", "needed"], "left_semi").write.parquet(f"{folder}/0")
-    waiting, placed = spark.read.parquet(f"{folder}/0"), []
-    placed.append(calls.select(KEY).join(waiting, KEY, "left_anti").withColumn("step", F.lit(0)))
-    left = waiting.count()
-    while left:
-        step = len(placed)
-        blocked = waiting.select("conv_id", F.col("call_id").alias("needed")).distinct()
-        waiting.join(blocked, ["conv_id", "needed"], "left_semi").write.parquet(f"{folder}/{step}")
-        still = spark.read.parquet(f"{folder}/{step}")
-        before, left = left, still.count()
-        if left == before:
-            break
-        placed.append(waiting.select(KEY).distinct().join(still, KEY, "left_anti").withColumn("step", F.lit(step)))
-        waiting = still
-    return reduce(DataFrame.unionByName, placed)
+    (calls.selectExpr(*KEY, "0L as step", "true as moved",
+                      "transform(array_distinct(filter(coalesce(needs, array()), id -> id is not null)), id -> struct(id, 1L as distance)) as waits")
+     .write.parquet(f"{folder}/pass=0"))
+    waiting = spark.read.parquet(f"{folder}/pass=0")
+    n_calls, done = waiting.count(), 0
+    while waiting.agg(F.expr("bool_or(moved) and bool_or(size(waits) > 0)")).first()[0]:
+        # Settled calls stay in the pass that settled them.
+        known = spark.read.parquet(folder).where(f"size(waits) = 0 or pass = {done}")
+        done += 1
+        _settle(waiting.where("size(waits) > 0"), known, n_calls).write.parquet(f"{folder}/pass={done}")
+        waiting = spark.read.parquet(f"{folder}/pass={done}")
+    return spark.read.parquet(folder).where(f"size(waits) = 0 and step < {NEVER}").select(*KEY, F.col("step").cast("int").alias("step"))
+
+
+def _settle(waiting: DataFrame, known: DataFrame, n_calls: int) -> DataFrame:
+    """One pass over the calls that still wait.  A distance above the number of calls can only come from a cycle."""
+    needed = known.selectExpr("conv_id", "call_id as id", "step as needed_step", "waits as needed_waits")
+    return (waiting.selectExpr(*KEY, "step", "inline(waits)").join(needed, ["conv_id", "id"], "left")
+            .withColumn("moved", F.expr("coalesce(size(needed_waits), 0) <= 1"))
+            .withColumn("next", F.expr("""case when not moved then struct(id, distance)
+                                               when size(needed_waits) = 1 then struct(needed_waits[0].id as id, distance + needed_waits[0].distance as distance)
+                                          end"""))
+            .groupBy(KEY).agg(F.expr("max(greatest(step, if(moved, needed_step + distance, null)))").alias("step"),
+                              F.expr("bool_or(moved)").alias("moved"), F.expr("array_sort(collect_list(next))").alias("waits"))
+            # Of several ways to the same call the longest counts, which is sorted last.
+            .withColumn("waits", F.expr("filter(waits, (wait, i) -> not (wait.id <=> get(waits, i + 1).id))"))
+            .withColumn("endless", F.expr(f"exists(waits, wait -> wait.distance > {n_calls})"))
+            .selectExpr(*KEY, f"if(endless, {NEVER}, step) as step", "moved", "if(endless, filter(waits, wait -> false), waits) as waits"))
 
 
 def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:

@@ -79,3 +79,24 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[1, "a"].record == '{"arguments":{"n":2,"q":"y"},"id":"a","name":"find","result":"first"}'
     assert rows[1, "c"].record == '{"arguments":{"z":{"a":[],"b":1}},"id":"c","name":"find","result":null}'
     assert tool_calls.link_tool_calls(spark, calls.where("false"), results.where("false"), schemas).count() == 0
+
+
+def _steps(needs: dict[int, set[int]]) -> dict[int, int]:
+    """Longest chain below every call, found by removing calls that wait for nothing, round after round."""
+    waiting, steps = {call: {n for n in own if n in needs} for call, own in needs.items()}, {}
+    while free := [call for call, own in waiting.items() if own <= steps.keys()]:
+        steps |= {call: 1 + max((steps[n] for n in waiting[call]), default=-1) for call in free}
+        waiting = {call: own for call, own in waiting.items() if call not in steps}
+    return steps
+
+
+def test_call_order_equals_removal_in_rounds(spark):
+    random = np.random.default_rng(7)
+    graphs = [{i: {i - 1} for i in range(300)},                                     # one long chain
+              {i: {i - 1, i - 2} for i in range(8)},                                # each needs the two before it
+              {0: {2}, 1: {0}, 2: {1}, 3: {2}, 4: {4}, 5: {6, 7}, 6: {5, 7}, 7: {5, 6}, 8: {7}, 9: set()},  # cycles
+              *[{i: set(random.integers(0, max(i, 1) + slip, random.integers(0, 4)).tolist()) for i in range(25)} for slip in (0, 0, 1, 2)]]
+    rows = [(conv, str(call), [str(n) for n in own] + [None]) for conv, graph in enumerate(graphs) for call, own in graph.items()]
+    got = tool_calls.order_calls(spark, spark.createDataFrame(rows, "conv_id long, call_id string, needs array<string>")).collect()
+    assert len(got) == len({r[:2] for r in got})
+    assert {(r.conv_id, int(r.call_id)): r.step for r in got} == {(conv, call): step for conv, graph in enumerate(graphs) for call, step in _steps(graph).items()}
