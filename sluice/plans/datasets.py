@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import truncate
@@ -74,6 +74,48 @@ def ready_when_all_updated(spark: SparkSession, tables_dir: str,
                               "run_ts", "run_ts", "modified_at")
 
 
+def ready_consumers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which every dataset a consumer waits for was updated, for each consumer.
+
+    The run time of an update decides its hour, not the time it arrived.  Names
+    are compared exactly; repeated and missing names in a consumer's list do
+    not count, and a consumer that waits for nothing is never ready.  Updates
+    are reduced to one row per dataset and hour before they meet the consumers.
+    """
+    waits = (read_table(spark, tables_dir, "dataset_waits")
+             .withColumn("required", F.array_distinct(F.filter("datasets", lambda name: name.isNotNull())))
+             .select("consumer_id", "consumer", F.size("required").alias("datasets"), F.explode("required").alias("dataset")))
+    updated = (read_table(spark, tables_dir, "dataset_updates").groupBy("dataset", truncate("run_ts", 3600).alias("hour"))
+               .agg(F.min("run_ts").alias("first_run"), F.max("run_ts").alias("last_run"), F.max("updated_at").alias("last_update")))
+    return (waits.join(updated, "dataset").groupBy("consumer_id", "consumer", "hour", "datasets")
+            .agg(F.count("*").alias("found"), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"),
+                 F.max("last_update").alias("last_update"))
+            .where("found = datasets")
+            .select("consumer_id", "consumer", "hour", "datasets", "first_run", "last_run", "last_update"))
+
+
+def superseded_objects(spark: SparkSession, tables_dir: str, keep: int = 1) -> DataFrame:
+    """Stored objects that can be removed, because newer complete runs have replaced them.
+
+    Each producer keeps its ``keep`` newest complete runs and every run since
+    the oldest of them; with fewer complete runs it keeps all.  A run is
+    complete once it has a manifest, or always where its producer writes none.
+    An object that any kept run wrote stays, whoever wrote it first.
+    """
+    entries = listing(spark, tables_dir)
+    runs = entries.groupBy("producer", "run_ts").agg(F.bool_or(F.col("kind") == "manifest").alias("has_manifest"))
+    newest = Window.partitionBy("producer").orderBy(F.desc("has_manifest"), F.desc("run_ts"))
+    # Runs with and without a manifest among the first ones: too few are complete.
+    enough = (F.count("*") == keep) & (F.bool_and("has_manifest") == F.bool_or("has_manifest"))
+    oldest = (runs.withColumn("age", F.row_number().over(newest)).where(F.col("age") <= keep)
+              .groupBy("producer").agg(F.when(enough, F.min("run_ts")).alias("oldest_kept")))
+    in_use = F.coalesce(F.col("run_ts") >= F.col("oldest_kept"), F.lit(True))
+    latest = F.max(F.struct("modified_at", "object_id", "size_bytes", "run_ts"))
+    return (entries.join(oldest, "producer").groupBy("bucket", "object_key")
+            .agg(F.bool_or(in_use).alias("in_use"), latest.alias("latest")).where("not in_use")
+            .select("bucket", "object_key", "latest.size_bytes", "latest.run_ts"))
+
+
 def latest_run_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listing entry of each producer's newest run."""
     return rel.latest_per_group(listing(spark, tables_dir), "producer", "run_ts")
@@ -156,6 +198,31 @@ WHERE kind = 'data' AND producer IN ('counts_per_year_14', 'paged_ingest_25')
 GROUP BY 1 HAVING count(DISTINCT producer) = 2
 """
 
+READY_CONSUMERS_SQL = """
+WITH names AS (
+  SELECT DISTINCT consumer_id, consumer, dataset
+  FROM (SELECT consumer_id, consumer, unnest(datasets) AS dataset FROM dataset_waits) WHERE dataset IS NOT NULL),
+required AS (SELECT *, count(*) OVER (PARTITION BY consumer_id) AS n FROM names)
+SELECT r.consumer_id, r.consumer, date_trunc('hour', u.run_ts) AS hour, count(DISTINCT r.dataset)::INT AS datasets,
+       min(u.run_ts) AS first_run, max(u.run_ts) AS last_run, max(u.updated_at) AS last_update
+FROM required r JOIN dataset_updates u USING (dataset)
+GROUP BY r.consumer_id, r.consumer, r.n, date_trunc('hour', u.run_ts)
+HAVING count(DISTINCT r.dataset) = r.n
+"""
+
+SUPERSEDED_SQL = """
+WITH runs AS (
+  SELECT producer, run_ts, bool_or(kind = 'manifest') AS finished FROM landed_objects GROUP BY ALL),
+newest AS (
+  SELECT producer, max(run_ts) AS oldest_kept FROM runs
+  WHERE finished OR producer NOT IN (SELECT producer FROM runs WHERE finished) GROUP BY producer),
+entries AS (
+  SELECT l.*, row_number() OVER (PARTITION BY bucket, object_key ORDER BY modified_at DESC, object_id DESC) AS pick,
+         bool_or(run_ts >= oldest_kept) OVER (PARTITION BY bucket, object_key) AS in_use
+  FROM landed_objects l JOIN newest USING (producer))
+SELECT bucket, object_key, size_bytes, run_ts FROM entries WHERE pick = 1 AND NOT in_use
+"""
+
 LATEST_RUN_SQL = """
 SELECT * FROM landed_objects l
 WHERE run_ts = (SELECT max(run_ts) FROM landed_objects m WHERE m.producer = l.producer)

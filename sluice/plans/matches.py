@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.time import parse_day_first
@@ -90,6 +90,30 @@ def map_rows_fixed_args(spark: SparkSession, tables_dir: str, bonus: int = 42, s
                     "match_id BIGINT, value BIGINT", bonus=bonus, scale=scale)
 
 
+def match_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final table of every division and season: games, goals, points and place of each team.
+
+    Counts the results that the typed load accepts, each match once.  A season
+    is named for the year it begins in; it runs from July to June.  Teams level
+    on points, goal difference and goals share a place.
+    """
+    raw = matches(spark, tables_dir)
+    day = parse_day_first("Date")
+    played = (raw.where(match_reject_reason(raw).isNull())
+              .select("match_id", "Div", (F.year(day) - (F.month(day) < 7).cast("int")).alias("season"),
+                      "HomeTeam", "AwayTeam", "FTHG", "FTAG")
+              .dropDuplicates(["match_id"]))
+    sides = played.selectExpr("Div", "season", "inline(array(struct(HomeTeam as team, FTHG as scored, FTAG as conceded), "
+                                               "struct(AwayTeam as team, FTAG as scored, FTHG as conceded)))")
+    won, drawn = F.count_if(F.col("scored") > F.col("conceded")), F.count_if(F.col("scored") == F.col("conceded"))
+    totals = sides.groupBy("Div", "season", "team").agg(
+        F.count("*").alias("played"), won.alias("won"), drawn.alias("drawn"),
+        F.count_if(F.col("scored") < F.col("conceded")).alias("lost"),
+        F.sum("scored").alias("goals_for"), F.sum("conceded").alias("goals_against"), (won * 3 + drawn).alias("points"))
+    best_first = [F.desc("points"), (F.col("goals_for") - F.col("goals_against")).desc(), F.desc("goals_for")]
+    return totals.withColumn("place", F.rank().over(Window.partitionBy("Div", "season").orderBy(*best_first)))
+
+
 # --- expected results as DuckDB SQL (tables registered as views under their names) ---
 
 MATCHES_TYPED_SQL = """
@@ -100,6 +124,25 @@ WHERE regexp_full_match("Date", '[0-9]{2}/[0-9]{2}/[0-9]{4}')
   AND FTR = CASE WHEN FTHG > FTAG THEN 'H' WHEN FTHG = FTAG THEN 'D' ELSE 'A' END
 """
 
+STANDINGS_SQL = f"""
+WITH played AS (
+  SELECT DISTINCT match_id, Div, year(match_date) - CASE WHEN month(match_date) < 7 THEN 1 ELSE 0 END AS season,
+         HomeTeam, AwayTeam, FTHG, FTAG
+  FROM ({MATCHES_TYPED_SQL})),
+sides AS (
+  SELECT Div, season, HomeTeam AS team, FTHG AS own, FTAG AS other FROM played
+  UNION ALL SELECT Div, season, AwayTeam, FTAG, FTHG FROM played),
+totals AS (
+  SELECT Div, season::INT AS season, team, count(*) AS played, count(*) FILTER (WHERE own > other) AS won,
+         count(*) FILTER (WHERE own = other) AS drawn, count(*) FILTER (WHERE own < other) AS lost,
+         sum(own)::BIGINT AS goals_for, sum(other)::BIGINT AS goals_against
+  FROM sides GROUP BY ALL)
+SELECT *, 3 * won + drawn AS points,
+       rank() OVER (PARTITION BY Div, season
+                    ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC, goals_for DESC)::INT AS place
+FROM totals
+"""
+
 MATCH_PAGE_PLAN_SQL = """
 SELECT i AS page, i * 80 AS batch_start, i * 80 + 80 AS batch_end, n AS row_count
 FROM (SELECT count(*) AS n FROM match_scores), range(0, (n + 79) // 80) t(i)

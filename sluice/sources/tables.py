@@ -39,6 +39,13 @@ COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("object_id", "BIGINT"), ("bucket", "STRING"), ("object_key", "STRING"), ("size_bytes", "BIGINT"),
         ("modified_at", "TIMESTAMP"), ("producer", "STRING"), ("run_ts", "TIMESTAMP"), ("batch_index", "INT"),
         ("row_count", "BIGINT"), ("kind", "STRING")],
+    "page_answers": [
+        ("answer_id", "BIGINT"), ("register_id", "BIGINT"), ("run_ts", "TIMESTAMP"), ("endpoint", "STRING"),
+        ("start", "BIGINT"), ("page_limit", "INT"), ("attempt", "INT"), ("requested_at", "TIMESTAMP"),
+        ("status", "INT"), ("body", "STRING")],
+    "dataset_updates": [
+        ("update_id", "BIGINT"), ("dataset", "STRING"), ("run_ts", "TIMESTAMP"), ("updated_at", "TIMESTAMP")],
+    "dataset_waits": [("consumer_id", "BIGINT"), ("consumer", "STRING"), ("datasets", "ARRAY<STRING>")],
     "dag_runs": [
         ("run_pk", "BIGINT"), ("dag_id", "STRING"), ("run_id", "STRING"), ("run_type", "STRING"),
         ("logical_date", "TIMESTAMP"), ("data_interval_start", "TIMESTAMP"), ("data_interval_end", "TIMESTAMP"),

@@ -10,6 +10,7 @@ from tests.oracle import assert_same, duck
 
 @pytest.mark.parametrize("job, sql", [
     (M.match_scores_load, M.MATCHES_TYPED_SQL),
+    (M.match_standings, M.STANDINGS_SQL),
     (M.match_page_plan, M.MATCH_PAGE_PLAN_SQL),
     (M.match_scores_paged_copy, M.MATCH_PAGED_COPY_SQL),
     (M.mapped_sum_plus_constant, M.MAPPED_SUM_SQL),
