@@ -44,7 +44,7 @@ def _outcome(run_id: int, first: float, s_ts, s_json, timeout: float) -> dict:
     }
 
 
-def sensor_state_fn(timeout: float, lateness_s: float):
+def sensor_state_fn(timeout: float, retention_s: float):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         run_id = int(key[0])
         if state.hasTimedOut:
@@ -54,9 +54,9 @@ def sensor_state_fn(timeout: float, lateness_s: float):
                 return
             yield pd.DataFrame([_outcome(run_id, first, s_ts, s_json, timeout)])
             state.update((first, s_ts, s_poke, s_poll, s_json, True, last))
-            state.setTimeoutTimestamp(int((last + lateness_s) * 1000) + 1
-                                      if (last + lateness_s) * 1000 > state.getCurrentWatermarkMs()
-                                      else state.getCurrentWatermarkMs() + int(lateness_s * 1000))
+            state.setTimeoutTimestamp(int((last + retention_s) * 1000) + 1
+                                      if (last + retention_s) * 1000 > state.getCurrentWatermarkMs()
+                                      else state.getCurrentWatermarkMs() + int(retention_s * 1000))
             return
         if state.exists:
             first, s_ts, s_poke, s_poll, s_json, done, last = state.get
@@ -81,7 +81,7 @@ def sensor_state_fn(timeout: float, lateness_s: float):
                     s_json = None if pd.isna(cand["json_response"]) else str(cand["json_response"])
         if done:
             state.update((first, s_ts, s_poke, s_poll, s_json, True, last))
-            state.setTimeoutTimestamp(max(int((last + lateness_s) * 1000), state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(max(int((last + retention_s) * 1000), state.getCurrentWatermarkMs() + 1))
             return
         state.update((first, s_ts, s_poke, s_poll, s_json, False, last))
         settle = first + timeout if s_ts is None else min(s_ts, first + timeout)
@@ -91,12 +91,17 @@ def sensor_state_fn(timeout: float, lateness_s: float):
 
 
 def sensor_outcome_stream(polls: DataFrame, timeout: float = 600.0, lateness: str = "20 minutes",
-                          lateness_s: float = 1200.0) -> DataFrame:
-    """Final run outcomes from a stream of polls, each emitted once."""
+                          retention_s: float = 86_400.0) -> DataFrame:
+    """Final run outcomes from a stream of polls, each emitted once.
+
+    A finished run is remembered for ``retention_s`` seconds of event time after
+    its last poll; that must exceed the longest pause in a run's polls, since a
+    run that resumes later would count as a new one.
+    """
     events = polls.withColumn("event_time", F.timestamp_micros(F.round(F.col("timestamp") * 1_000_000).cast("bigint")))
     return (events.withWatermark("event_time", lateness)
             .groupBy("run_id")
-            .applyInPandasWithState(sensor_state_fn(timeout, lateness_s), OUTCOME_SCHEMA, STATE_SCHEMA,
+            .applyInPandasWithState(sensor_state_fn(timeout, retention_s), OUTCOME_SCHEMA, STATE_SCHEMA,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 

@@ -90,3 +90,14 @@ def test_a_stream_leaves_few_versions(spark, tmp_path):
         upsert(spark.createDataFrame([(1, 8.0 * (batch + 1), 2)], "movieId BIGINT, _sum DOUBLE, _n BIGINT"), batch)
     assert len([p for p in (tmp_path / "t").iterdir() if p.name.startswith("v=")]) == VERSIONS_KEPT
     assert [(r["avg_rating"], r["num_ratings"]) for r in table.read(spark).collect()] == [(4.0 * (VERSIONS_KEPT + 3), 2)]
+
+
+def test_a_finished_sensor_run_is_not_emitted_again(spark, tmp_path):
+    # Made-up polls, one file per batch: run 1 fails and succeeds three hours later; run 2 moves the time on.
+    folder, files = tmp_path / "polls", [[(1, 0.0, 500)], [(2, 4000.0, 200)], [(2, 8000.0, 200)], [(1, 10_800.0, 200)], [(2, 20_000.0, 200)]]
+    schema = "poll_id BIGINT, run_id BIGINT, poke INT, timestamp DOUBLE, status_code INT, json_response STRING"
+    for number, polls in enumerate(files):
+        rows = [(number, run, number, 1.7e9 + at, code, None) for run, at, code in polls]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/status_polls.parquet")
+    out = SS.status_sensor_stream(spark, str(folder), output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    assert sorted((r.run_id, r.succeeded) for r in out.collect()) == [(1, False), (2, True)]
