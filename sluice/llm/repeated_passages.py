@@ -1,4 +1,4 @@
-"""Find passages that repeat across documents with a sparse suffix array over content-selected positions."""
+"""Find passages that repeat across documents by the hashes of all runs of 50 words that can repeat."""
 
 from __future__ import annotations
 
@@ -6,27 +6,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sluice.llm.words import find_words, text_slices, window_hashes, word_hashes
+from sluice.llm.words import TextSlice, find_words, span_hashes, text_slices, window_hashes, window_starts, word_hashes
 from sluice.session import fresh_folder, table_path
 
 MIN_WORDS = 50
-# A suffix is kept where the hash of its next KEY_WORDS words is the smallest
-# of SPAN in a row, so any two equal runs of MIN_WORDS words keep one in common.
+# Equal windows of MIN_WORDS words have the same smallest hash among their
+# SPAN runs of KEY_WORDS words.  Neighbouring windows mostly share it too.
 KEY_WORDS = 20
 SPAN = MIN_WORDS - KEY_WORDS + 1
-BLOCK_DOCS = 1000
 
-SUFFIX_SCHEMA = "near long, after long, before long, doc_id long, place int"
-MATCH_SCHEMA = "near long, doc_id long, place int, other_id long, other_place int, task int, last boolean"
+STRETCH_SCHEMA = "near long, whole long, doc_id long, first int, windows int"
 
 
-def minimisers(hashes: np.ndarray, span: int = SPAN) -> np.ndarray:
-    """Positions of the smallest hash of every ``span`` in a row (the last of equal ones)."""
+def sliding_minimum(hashes: np.ndarray, span: int = SPAN) -> np.ndarray:
+    """The smallest hash of every ``span`` in a row."""
     if len(hashes) < span:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     # Smallest from both block edges gives every window's minimum in two passes.
     size = -(-len(hashes) // span) * span
     padded = np.full(size, np.iinfo(np.uint64).max, np.uint64)
@@ -34,162 +31,57 @@ def minimisers(hashes: np.ndarray, span: int = SPAN) -> np.ndarray:
     blocks = padded.reshape(-1, span)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:len(hashes) - span + 1], ahead[span - 1:len(hashes)])
-    # A hash is selected if it is the minimum of some window that covers it.
-    chosen = np.zeros(len(hashes), bool)
-    edges = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    for start in edges:
-        chosen[start + span - 1 - np.argmin(hashes[start:start + span][::-1])] = True
-    runs = np.diff(np.append(edges, len(least)))
-    for start, run in zip(edges[runs > 1], runs[runs > 1]):
-        # The same value may come up again later in a run of windows.
-        within = np.flatnonzero(hashes[start:start + run + span - 1] == least[start])
-        if len(within) > 1:
-            chosen[start + within] = True
-    return np.flatnonzero(chosen)
-
-
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return np.minimum(behind[:len(hashes) - span + 1], ahead[span - 1:len(hashes)])
+
+
+def _slice_stretches(part: TextSlice) -> dict[str, np.ndarray]:
+    """Cut the windows of each text into stretches of neighbours with the same smallest key."""
+    words = find_words(part)
+    hashes = word_hashes(part, words)
+    least, starts = sliding_minimum(window_hashes(hashes, KEY_WORDS)), window_starts(words.bounds, MIN_WORDS)
+    fresh = np.ones(len(starts), bool)
+    fresh[1:] = (np.diff(starts) != 1) | (least[starts[1:]] != least[starts[:-1]])
+    edges = np.flatnonzero(fresh)
+    first, windows = starts[edges], np.diff(np.append(edges, len(starts)))
+    rows = np.searchsorted(words.bounds, first, "right") - 1
+    return {"near": least[first].view(np.int64), "whole": span_hashes(hashes, first, first + windows + MIN_WORDS - 1).view(np.int64),
+            "row": part.first + rows, "first": (first - words.bounds[rows]).astype(np.int32), "windows": windows.astype(np.int32)}
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
         for part in text_slices(batch.column("text")):
-            words = find_words(part)
-            keys = window_hashes(word_hashes(part, words), KEY_WORDS)
-            found, rows = [], []
-            for row in np.flatnonzero(words.counts() >= MIN_WORDS):
-                first, last = words.bounds[row], words.bounds[row + 1] - KEY_WORDS + 1
-                places = minimisers(keys[first:last])
-                found.append(places)
-                rows.append(np.full(len(places), row))
-            if found:
-                places, rows = np.concatenate(found), np.concatenate(rows)
-                at = words.bounds[rows] + places
-                # What stands around the key orders suffixes that start alike; outside a text there is nothing.
-                after, before = at + KEY_WORDS, at - KEY_WORDS
-                follows = np.where(after <= words.bounds[rows + 1] - KEY_WORDS, keys[np.minimum(after, len(keys) - 1)], np.uint64(0))
-                precedes = np.where(before >= words.bounds[rows], keys[np.maximum(before, 0)], np.uint64(0))
-                yield pa.record_batch({"near": keys[at].view(np.int64), "after": follows.view(np.int64), "before": precedes.view(np.int64),
-                                       "doc_id": ids[part.first + rows].astype(np.int64), "place": places.astype(np.int32)})
-
-
-def _runs(*columns: np.ndarray) -> np.ndarray:
-    """First row of each row's run of equal values."""
-    fresh = np.ones(len(columns[0]), bool)
-    fresh[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-    return np.maximum.accumulate(np.where(fresh, np.arange(len(fresh)), 0))
-
-
-def _match_rows(rows: dict[str, np.ndarray]) -> np.ndarray:
-    """For each suffix in order, the row of a neighbour from another document that starts alike, or -1.
-
-    Within a run of suffixes that agree beyond the key, every neighbour is as
-    good as the next; the run's first document is taken, so that the copies of
-    a text all point at one.  The first suffix of a run looks back to the run before.
-    """
-    near, docs = rows["near"], rows["doc_id"]
-    index, run = np.arange(len(near)), _runs(near, rows["far"])
-    # The first row of the run that belongs to another document than the run's first.
-    other = np.where(docs != docs[run], index, len(near))
-    second = np.minimum.reduceat(other, np.unique(run))[np.searchsorted(np.unique(run), run)]
-    back = np.maximum(run - 1, 0)
-    looks_back = (run > 0) & (near[back] == near[run]) & (docs[back] != docs)
-    inner = np.where(docs != docs[run], run, np.where((index != run) & (second < len(near)), second, -1))
-    return np.where(inner >= 0, inner, np.where(looks_back, back, -1))
-
-
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each suffix of a sorted partition to a neighbour; also give the partition's first and last suffix."""
-    task = TaskContext.get().partitionId()
-    names = ("near", "far", "doc_id", "place")
-    held = {n: np.zeros(0, np.int64) for n in names}
-    shown, first, last = 0, None, None
-
-    def emit(rows, picked, partners, edge=False, is_last=False):
-        return pa.record_batch({
-            "near": rows["near"][picked], "doc_id": rows["doc_id"][picked], "place": rows["place"][picked].astype(np.int32),
-            "other_id": pa.array(rows["doc_id"][partners], pa.int64(), mask=np.full(len(picked), edge)),
-            "other_place": pa.array(rows["place"][partners].astype(np.int32), pa.int32(), mask=np.full(len(picked), edge)),
-            "task": pa.array(np.full(len(picked), task, np.int32), pa.int32(), mask=np.full(len(picked), not edge)),
-            "last": pa.array(np.full(len(picked), is_last), pa.bool_(), mask=np.full(len(picked), not edge))})
+            found = _slice_stretches(part)
+            yield pa.record_batch({"near": found["near"], "whole": found["whole"], "doc_id": ids[found["row"]],
+                                   "first": found["first"], "windows": found["windows"]})
 
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash every window of the stretches listed with each text."""
     for batch in batches:
-        if not len(batch):
-            continue
-        rows = {n: np.concatenate([held[n], batch.column(n).to_numpy().astype(np.int64)]) for n in names}
-        if first is None:
-            first = {n: rows[n][:1] for n in names}
-        last = {n: rows[n][-1:] for n in names}
-        partners = _match_rows(rows)
-        picked = np.flatnonzero(partners >= 0)
-        picked = picked[picked >= shown]
-        yield emit(rows, picked, partners[picked])
-        # The last run may go on in the next batch: keep its first suffix and the
-        # first of another document, or all of it while it has only one document.
-        run = _runs(rows["near"], rows["far"])[-1]
-        tail = np.arange(run, len(rows["near"]))
-        differs = tail[rows["doc_id"][tail] != rows["doc_id"][run]]
-        keep = np.array([run, differs[0]]) if len(differs) else tail
-        held = {n: rows[n][keep] for n in names}
-        shown = len(keep) if len(differs) else 1
-    if first is not None:
-        nothing = np.zeros(1, np.int64)
-        yield emit(first, nothing, nothing, edge=True)
-        yield emit(last, nothing, nothing, edge=True, is_last=True)
-
-
-def _neighbours(spark: SparkSession, suffixes: DataFrame, context: str, folder: str) -> DataFrame:
-    """Pairs of places whose suffixes are neighbours when sorted by the key and then by ``context``."""
-    order = ["near", "far", "doc_id", "place"]
-    (suffixes.select("near", F.col(context).alias("far"), "doc_id", "place")
-     .repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(_compare_neighbours, MATCH_SCHEMA).write.parquet(f"{folder}/{context}"))
-    matches = spark.read.parquet(f"{folder}/{context}")
-    # Two rows per task: where one partition ends and the next begins.
-    previous = F.lag(F.struct("near", "doc_id", "place")).over(Window.orderBy("task", "last"))
-    edges = (matches.where("task is not null").select("near", "doc_id", "place", "task", "last").withColumn("previous", previous)
-             .where("not last and previous.near = near and previous.doc_id <> doc_id")
-             .select("doc_id", "place", F.col("previous.doc_id").alias("other_id"), F.col("previous.place").alias("other_place")))
-    return matches.where("task is null").select(edges.columns).unionByName(edges)
-
-
-def matching_runs(left: np.ndarray, right: np.ndarray, places: np.ndarray, others: np.ndarray,
-                  min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
-    """Extend equal places of two word sequences both ways: ``(start, other start, words)`` of the long runs."""
-    found = set()
-    for shift in np.unique(places - others):
-        own = places[places - others == shift]
-        first, last = max(0, int(shift)), min(len(left), len(right) + int(shift))
-        breaks = np.flatnonzero(left[first:last] != right[first - shift:last - shift]) + first
-        at = np.searchsorted(breaks, own)
-        starts = np.where(at > 0, breaks[np.maximum(at - 1, 0)] + 1, first) if len(breaks) else np.full(len(own), first)
-        ends = np.where(at < len(breaks), breaks[np.minimum(at, len(breaks) - 1)], last) if len(breaks) else np.full(len(own), last)
-        found |= {(int(a), int(a - shift), int(b - a)) for a, b in zip(starts, ends) if b - a >= min_words}
-    return sorted(found)
-
-
-def _extend(group: pa.Table) -> pa.Table:
-    centre = group["centre"][0].as_py()
-    hashes: list[np.ndarray] = []
-    for part in text_slices(group["text"]):
-        words = find_words(part)
-        own = word_hashes(part, words)
-        hashes += [own[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-    ids = group["doc_id"].to_pylist()
-    at = ids.index(centre)
-    spans = set()
-    for row, (doc_id, places, others) in enumerate(zip(ids, group["places"].to_pylist(), group["others"].to_pylist())):
-        if doc_id != centre:
-            for start, other, count in matching_runs(hashes[row], hashes[at], np.array(places), np.array(others)):
-                spans |= {(doc_id, start, start + count, centre), (centre, other, other + count, doc_id)}
-    # The centre may match thousands of documents in one passage: its spans are merged here.
-    merged, kept = [], sorted(s for s in spans if s[0] != centre)
-    for _, start, end, doc_id in sorted(s for s in spans if s[0] == centre):
-        if merged and start <= merged[-1][2]:
-            merged[-1] = (centre, merged[-1][1], max(end, merged[-1][2]), min(doc_id, merged[-1][3]))
-        else:
-            merged.append((centre, start, end, doc_id))
-    columns = list(zip(*(kept + merged))) or [()] * 4
-    return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("doc_id", "start_word", "end_word", "other_doc_id"), columns)})
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+        listed = batch.column("stretches")
+        for part in text_slices(batch.column("text")):
+            words = find_words(part)
+            own = listed.slice(part.first, len(part))
+            rows = np.repeat(np.arange(len(part)), own.value_lengths().to_numpy(zero_copy_only=False))
+            first, windows = (own.flatten().field(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("first", "windows"))
+            rows, place = np.repeat(rows, windows), np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+            # Rows of one doc_id may differ in text: a shorter one lacks some of the places.
+            inside = place + MIN_WORDS <= words.counts()[rows]
+            rows, place = rows[inside], place[inside]
+            at = words.bounds[rows] + place
+            yield pa.record_batch({"window": span_hashes(word_hashes(part, words), at, at + MIN_WORDS).view(np.int64),
+                                   "doc_id": ids[part.first + rows], "first": place.astype(np.int32)})
+
+
+def _with_owners(rows: DataFrame, key: str, folder: str, how: str = "inner", **more: str) -> DataFrame:
+    """Add ``low`` and ``high``, the smallest and largest document with the same ``key``, where they differ."""
+    (rows.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *(F.expr(e).alias(n) for n, e in more.items()))
+     .where("low < high").write.parquet(f"{folder}/shared-{key}"))
+    shared = rows.sparkSession.read.parquet(f"{folder}/shared-{key}")
+    return rows.join(shared.hint("merge"), key, how)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -197,43 +89,43 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
     one row per passage: ``doc_id``, ``start_word`` and ``end_word`` (exclusive),
-    ``n_words``, and ``other_doc_id``, the smallest document it was compared
-    with.  Overlapping passages of a document are merged.  A-Z match a-z.  Each
-    passage is extended along the copies that sort next to it, so a few words at
-    its ends that only a more distant copy shares may be left out.
+    ``n_words``, and ``other_doc_id``, a document that shares 50 words of it or
+    more.  Overlapping passages of a document are merged.  A-Z match a-z.
+
+    Every window of 50 words that another document has is found.  Stretches of
+    about 16 neighbouring windows are looked up as a whole first; where their
+    key is repeated with other words around it, the windows are looked up singly.
 
     Passages that repeat only within one document are not reported, nor are
     repeated rows of one ``doc_id`` (they count as one document).  NULL, empty
     and short texts, and rows without a ``doc_id``, have no passages.
     """
     folder = fresh_folder(spark, "repeated-passages")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    texts.mapInArrow(_suffixes, SUFFIX_SCHEMA).write.parquet(f"{folder}/suffixes")
-    suffixes = spark.read.parquet(f"{folder}/suffixes")
-    # What follows finds the longest matches to the right, what precedes those to the left.
-    pairs = _neighbours(spark, suffixes, "after", folder).unionByName(_neighbours(spark, suffixes, "before", folder)).distinct()
-
-    grouped = (pairs.groupBy(F.col("other_id").alias("centre"), "doc_id")
-               .agg(F.collect_list(F.struct("place", "other_place")).alias("p"))
-               .select("centre", "doc_id", F.col("p.place").alias("places"), F.col("p.other_place").alias("others")))
-    grouped.write.parquet(f"{folder}/pairs")
-    grouped = spark.read.parquet(f"{folder}/pairs")
-    # A document that shares passages with very many others goes to several tasks, with a part of them each.
-    blocks = grouped.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks"))
-    members = grouped.join(blocks, "centre").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).drop("blocks")
-    none = F.array().cast("array<int>")
-    centres = blocks.select("centre", F.col("centre").alias("doc_id"), none.alias("places"), none.alias("others"),
-                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    spans = (members.unionByName(centres).hint("merge").join(texts.dropDuplicates(["doc_id"]), "doc_id")
-             .groupBy("centre", "block").applyInArrow(_extend, "doc_id long, start_word long, end_word long, other_doc_id long"))
-    return _merge_spans(spans)
+    stretches = kept(texts.mapInArrow(_stretches, STRETCH_SCHEMA), "stretches")
+    likely = kept(_with_owners(stretches, "near", folder, varied="min(whole) < max(whole)")
+                  .select("whole", "doc_id", "first", "windows", "varied"), "likely")
+    looked_up = kept(_with_owners(likely, "whole", folder, "left").drop("whole"), "looked-up")
+    # Of the copies of a whole stretch, those in two documents stand for all: any third place differs from one of them.
+    single = (looked_up.where("low is null or (varied and doc_id in (low, high))").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("first", "windows")).alias("stretches")))
+    windows = kept(texts.join(single.hint("merge"), "doc_id").mapInArrow(_windows, "window long, doc_id long, first int"), "windows")
+    found = (looked_up.where("low is not null").drop("varied")
+             .unionByName(_with_owners(windows, "window", folder).drop("window").withColumn("windows", F.lit(1))))
+    return _merge_spans(found.selectExpr("doc_id", "cast(first as long) as start_word", f"cast(first + windows + {MIN_WORDS - 1} as long) as end_word",
+                                         "if(doc_id = low, high, low) as other_doc_id"))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Union of each document's overlapping spans."""
     earlier = Window.partitionBy("doc_id").orderBy("start_word", "end_word", "other_doc_id")
     fresh = F.coalesce(F.col("start_word") > F.max("end_word").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    return (spans.distinct().withColumn("fresh", fresh.cast("int"))
+    return (spans.withColumn("fresh", fresh.cast("int"))
             .withColumn("passage", F.sum("fresh").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "passage")
             .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("other_doc_id").alias("other_doc_id"))

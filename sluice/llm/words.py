@@ -152,6 +152,14 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start to each end (exclusive), the same wherever they stand."""
+    up, down = _powers(max(SLICE_BYTES, 1 << int(len(hashes)).bit_length()) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     """First words of the runs of ``width`` words that stay within one document."""
     counts = np.diff(bounds)
