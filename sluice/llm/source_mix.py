@@ -104,7 +104,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, mixture: Mixture = Mixture
 
     The documents of a source are laid out in shards, in an order drawn from
     the seed, and each shard is cut into equal blocks of about 32 words.  The source's
-    blocks are shared over its shards in proportion to their words.  A shard's
+    blocks are shared over its shards in proportion to their blocks, none lost
+    or added by rounding.  A shard's
     quota takes all of its blocks as often as it can; the rest is one run of
     blocks from a seeded start, so that few documents are cut.
     """
@@ -113,23 +114,37 @@ def mix_sources(spark: SparkSession, docs: DataFrame, mixture: Mixture = Mixture
      .write.parquet(f"{folder}/sizes"))
     sizes = spark.read.parquet(f"{folder}/sizes")
     planned = plan_sources(sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")), mixture)
-    plan = spark.createDataFrame(planned, f"planned {dict(sizes.dtypes)['source']}, source_size long, shards long, target double, blocks long")
+    plan = spark.createDataFrame([(number, *row) for number, row in enumerate(planned)],
+                                 f"number int, planned {dict(sizes.dtypes)['source']}, source_size long, shards long, target double, blocks long")
     placed = (sizes.join(F.broadcast(plan), sizes.source.eqNullSafe(F.col("planned")))
               .withColumn("draw", F.xxhash64(F.lit(mixture.seed), "doc_id"))
               .withColumn("shard", F.pmod(F.xxhash64("draw"), "shards")))
-    return _take_blocks(placed, mixture.seed)
+    return _take_blocks(placed.join(_share_blocks(placed), ["number", "shard"]), mixture.seed)
+
+
+def _share_blocks(placed: DataFrame) -> DataFrame:
+    """One row per shard: its words, its ``slots`` (how many blocks it is cut into) and its ``quota`` of the source's blocks.
+
+    Running totals over the shards are rounded, not each share: the quotas so add
+    up to the source's blocks, and none is more than its shard can give.
+    """
+    # Decimals, as the product of two counts of blocks can pass 64 bits.
+    rounded = lambda slots: f"(cast(2 * given as decimal(19, 0)) * cast({slots} as decimal(18, 0)) + all_slots) div (2 * greatest(all_slots, 1))"
+    return (placed.groupBy("number", "shard").agg(F.sum("size").alias("shard_size"), F.first("blocks").alias("blocks"))
+            .withColumn("slots", F.expr(f"if(shard_size = 0, 0L, greatest(1L, cast(floor(shard_size / {BLOCK_WORDS} + 0.5) as long)))"))
+            .withColumn("all_slots", F.expr("sum(slots) over (partition by number)"))
+            .withColumn("reached", F.expr("sum(slots) over (partition by number order by shard rows unbounded preceding)"))
+            .withColumn("given", F.expr(f"least(blocks, {MAX_REPEATS} * all_slots)"))
+            .withColumn("quota", F.expr(f"{rounded('reached')} - {rounded('reached - slots')}"))
+            .select("number", "shard", "shard_size", "slots", "quota"))
 
 
 def _take_blocks(placed: DataFrame, seed: int) -> DataFrame:
     """Apply each shard's quota of blocks to its documents."""
-    shard = "partition by source, shard"
+    shard = "partition by number, shard"
     count = lambda expression: F.expr(f"cast({expression} as long)")
     laid = (placed
-            .withColumn("shard_size", F.expr(f"sum(size) over ({shard})"))
             .withColumn("start", F.expr(f"sum(size) over ({shard} order by draw, doc_id, size rows unbounded preceding) - size"))
-            .withColumn("slots", count(f"if(shard_size = 0, 0, greatest(1, floor(shard_size / {BLOCK_WORDS} + 0.5)))"))
-            .withColumn("quota", count("floor(blocks * (shard_size / greatest(source_size, 1)) + 0.5)"))
-            .withColumn("quota", F.least("quota", F.col("slots") * MAX_REPEATS))
             .withColumn("copies", count("if(slots = 0, 0, quota div greatest(slots, 1))"))
             .withColumn("extra", F.expr("quota - copies * slots"))
             .withColumn("first", F.expr(f"pmod(xxhash64({seed}, source, shard), greatest(slots, 1))")))
