@@ -198,13 +198,14 @@ def _sections(table: pa.Table, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
                                       "near": spelling.take(near), "near_n": section["n"].take(near)}), NEAR_SCHEMA)
 
 
-def near_words(vocabulary: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
+def near_words(vocabulary: DataFrame) -> DataFrame:
     """All pairs of words that differ by one inserted, deleted or replaced letter, in both orders.
 
-    ``vocabulary`` holds distinct words of four or more letters in ``word``, and ``n``.  One edit leaves
-    the first or the second half of a word as it was, so words meet in sorted
-    lists of those with the same half.  The words of a list that is longer than
-    ``group_words`` meet in lists of those that also agree in the rest but for one letter.
+    ``vocabulary`` holds distinct words of four or more letters in ``word``,
+    and ``n``.  One edit leaves the first or the second half of a word as it
+    was, so words meet in sorted lists of those with the same half.  The words
+    of a list longer than ``GROUP_WORDS`` meet in lists of those that also
+    agree in the rest but for one letter.
     """
     length = F.char_length("word")
     posts = (vocabulary
@@ -213,7 +214,7 @@ def near_words(vocabulary: DataFrame, group_words: int = GROUP_WORDS) -> DataFra
              .withColumn("spelling", F.when(F.col("turned"), F.reverse("word")).otherwise(F.col("word")))
              .select("size", "turned", F.expr("left(spelling, cast(size / 2 as int))").alias("part"), "spelling", "n"))
     keys = ["size", "turned", "part"]
-    crowded = posts.groupBy(*keys).count().where(F.col("count") > group_words).select(*keys)
+    crowded = posts.groupBy(*keys).count().where(F.col("count") > GROUP_WORDS).select(*keys)
     rest = F.expr("""array_distinct(transform(
         if(char_length(spelling) < size, array(0), sequence(char_length(part) + 1, size)),
         i -> if(i = 0, spelling, concat(left(spelling, i - 1), substr(spelling, i + 1)))))""")
