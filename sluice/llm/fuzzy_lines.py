@@ -128,18 +128,23 @@ def _shared_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _compare_lines(group: pa.Table) -> pa.Table:
-    ids, sets = group["doc_id"].to_numpy(), []
+    """Links between the lines of a group that share a band, once their full sets confirm them."""
+    ids, sets, keys = group["doc_id"].to_numpy(), [], []
     for part in text_slices(group["line"]):
         values, bounds = character_shingles(part, part.offsets[:-1], part.offsets[1:])
+        keys.append(band_keys(values, bounds))
         # One sort for all lines costs less than a call of np.unique for each.
         owners = np.repeat(np.arange(len(part)), np.diff(bounds))
         values = values[np.lexsort((values, owners))]
         fresh = np.append(True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1]))
         sets += np.split(values[fresh], np.searchsorted(owners[fresh], np.arange(1, len(part))))
     left, right = block_sides(group["own"].to_numpy(), group["low"][0].as_py(), group["high"][0].as_py())
+    bands, likely = np.concatenate(keys), np.zeros((len(left), len(right)), bool)
+    for band in bands.T:
+        likely |= np.equal.outer(band[left], band[right])
     sizes = np.array([len(s) for s in sets])
     smaller, larger = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
-    return link_table(spanning_links(ids, sets, left, right, 100 * smaller >= PERCENT * larger, PERCENT))
+    return link_table(spanning_links(ids, sets, left, right, likely & (100 * smaller >= PERCENT * larger), PERCENT))
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,9 @@ MIN_SHARE = 0.375
 # pair of blocks is a task of its own.
 BLOCK_DOCS = 1500
 COLUMNS_AT_ONCE = 4096
+VALUES_AT_ONCE = 1 << 20
+# Multiplications that take as long as looking up one value.
+LOOKUP_COST = 2000
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_hash long, coordinates array<long>"
 
@@ -120,6 +123,27 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     return total
 
 
+def _overlaps_of_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, likely: np.ndarray) -> np.ndarray:
+    """Exact intersection sizes of the likely pairs alone, by looking up each value of one set in the other."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    # Sets are sorted, so these keys ascend.
+    keys = np.repeat(np.arange(len(sets)), sizes) * len(values) + codes
+    rows, columns = np.nonzero(likely)
+    total = np.zeros(likely.shape, np.float32)
+    step = max(1, VALUES_AT_ONCE // max(1, int(sizes.max())))
+    for first in range(0, len(rows), step):
+        row, column = rows[first:first + step], columns[first:first + step]
+        a, b = left[row], right[column]
+        pair = np.repeat(np.arange(len(a)), sizes[a])
+        place = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[a]) - sizes[a], sizes[a]) + starts[a][pair]
+        wanted = b[pair] * len(values) + codes[place]
+        found = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+        total[row, column] = np.bincount(pair, found, len(a))
+    return total
+
+
 def spanning_links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
                    likely: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join the same items as all links between likely pairs would.
@@ -133,7 +157,10 @@ def spanning_links(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, ri
     if not len(left):
         return []
     used = np.union1d(left, right)
-    common = _overlaps([sets[i] for i in used], np.searchsorted(used, left), np.searchsorted(used, right))
+    sides = [sets[i] for i in used], np.searchsorted(used, left), np.searchsorted(used, right)
+    # Few likely pairs are looked up one by one; many cost less as products of whole tables.
+    single = likely.sum() * LOOKUP_COST < likely.size * len(used)
+    common = _overlaps_of_pairs(*sides, likely) if single else _overlaps(*sides)
     sizes = np.array([len(s) for s in sets])
     linked = likely & (100 * common >= percent * (sizes[left][:, None] + sizes[right][None, :] - common))
     forward = {int(a): right[row] for a, row in zip(left, linked) if row.any()}
