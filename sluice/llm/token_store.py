@@ -35,7 +35,9 @@ from sluice.llm.token_codes import encode_documents, word_encoder
 from sluice.session import fresh_folder, table_path
 
 MAGIC = b"DACTOKN1"
-SEGMENT_TOKENS = 1 << 20
+SEGMENT_TOKENS = 1 << 18
+# Documents encoded at once.
+ENCODED_DOCS = 250
 RANK_STEP = 512
 NULL_ID = np.iinfo(np.int64).min
 
@@ -124,7 +126,7 @@ class TokenFile:
 
 
 def write_token_file(out: BinaryIO, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> int:
-    """Write ``(doc_ids, ids, bounds)`` batches as segments of about a million tokens; returns the number of tokens."""
+    """Write ``(doc_ids, ids, bounds)`` batches as segments of about 260,000 tokens; returns the number of tokens."""
     out.write(MAGIC)
     offset, total, table = len(MAGIC), 0, []
 
@@ -163,8 +165,8 @@ def write_token_store(spark: SparkSession, docs: DataFrame, tokenizer: str, end_
 
         def encoded():
             for batch in batches:
-                for first in range(0, len(batch), 1000):
-                    part = batch.slice(first, 1000)
+                for first in range(0, len(batch), ENCODED_DOCS):
+                    part = batch.slice(first, ENCODED_DOCS)
                     doc_ids = part.column("doc_id").cast(pa.int64()).fill_null(int(NULL_ID)).to_numpy()
                     yield doc_ids, *encode_documents(encoder, part.column("text"), end_id)
 

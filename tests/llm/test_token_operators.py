@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from sluice.llm import separator_scan, token_codes, token_store, tool_calls
 
-TEXTS = [None, "", "  two  words\n", "x<|endoftext|>y it's", "ÉCOLE é ΣΑΣ", "日本語 text", "long " * 30_000]
+TEXTS = [None, "", "  two  words\n", "x<|endoftext|>y it's", "ÉCOLE é ΣΑΣ", "日本語 text", "long " * 30_000, "End. And, so,on... don't. É. é, İ. 5.", "<|ENDOFTEXT|>."]
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +23,19 @@ def tokenizer_file() -> str:
 
 def test_word_by_word_encoding_equals_whole_texts(tokenizer_file):
     whole = Tokenizer.from_file(tokenizer_file)
-    ids, bounds = token_codes.WordEncoder(tokenizer_file).encode(pa.array(TEXTS))
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [whole.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
+    encoder, texts = token_codes.WordEncoder(tokenizer_file), [*TEXTS, *TEXTS[4:7]]
+    for first, last in [(0, len(texts)), (4, 9), (8, 9)]:
+        ids, bounds = encoder.encode(pa.array(texts).slice(first, last - first))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts[first:last]]
+
+
+def test_forgotten_words_are_learnt_again(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_codes, "MAX_WORDS", 50)
+    encoder, whole = token_codes.WordEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    for step in range(12):
+        text = "always here " * 5 + " ".join(f"word{i}x" for i in range(step * 20, step * 20 + 40))
+        assert encoder.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert "always" in encoder.known and len(encoder.known) <= 100
 
 
 def test_token_file_round_trip_and_direct_access():
