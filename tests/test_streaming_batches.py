@@ -12,6 +12,7 @@ from sluice.streaming import datasets as SD
 from sluice.streaming import ratings as SR
 from sluice.streaming import sensors as SS
 from sluice.streaming import weather as SW
+from sluice.streaming.common import VERSIONS_KEPT
 from tests.oracle import assert_same, duck, spark_rows
 
 PARTS = 4
@@ -55,7 +56,7 @@ def test_upserts_over_batches(spark, tables, split_tables, tmp_path):
                                        checkpoint=str(tmp_path / "wc"), max_files_per_trigger=1)
     assert_same(weather, con, SW.WEATHER_LATEST_SQL)
     versions = [n for n in os.listdir(tmp_path / "m") if n.startswith("v=")]
-    assert len(versions) == PARTS
+    assert len(versions) == min(PARTS, VERSIONS_KEPT)
 
 
 def test_sensor_stream_over_batches(spark, tables, split_tables, tmp_path):
