@@ -20,6 +20,7 @@ from sluice.functions.json import json_array_length, json_records_decode, json_r
 from sluice.functions.time import as_utc, run_id
 from sluice.operators import paging
 from sluice.operators import relational as rel
+from sluice.operators.nearest import is_place, nearest_places
 from sluice.session import fresh_folder
 from sluice.sinks import files as sinks
 from sluice.sinks import fs
@@ -233,6 +234,19 @@ def landing_object_keys(spark: SparkSession, tables_dir: str, run=DEFAULT_RUN, s
                        F.lit(K.publish_key(job, run_iso(run))).alias("publish_key"))
 
 
+# --- places -----------------------------------------------------------------------
+
+def fire_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fire's closest listed city and its distance; NULLs for fires without coordinates."""
+    cities = read_table(spark, tables_dir, "world_cities")
+    places = fires(spark, tables_dir).select("FOD_ID", F.col("LATITUDE").alias("lat"), F.col("LONGITUDE").alias("lng"))
+    targets = cities.where(is_place("lat", "lng")).select(F.col("id").alias("target"), "lat", "lng")
+    nearest = nearest_places(spark, places.where(is_place("lat", "lng")), targets)
+    named = nearest.join(cities.select(F.col("id").alias("target"), "city", "country"), "target")
+    return (places.join(named, ["lat", "lng"], "left")
+            .select("FOD_ID", F.col("target").alias("city_id"), "city", "country", "distance_km"))
+
+
 # --- user functions over batches --------------------------------------------------
 
 def fetch_columns(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -308,3 +322,17 @@ SELECT i AS page, i * 5000 AS start,
        'wildfire_ingest/2024-03-31T23:00:00+00:00.csv' AS publish_key
 FROM (SELECT count(*) AS n FROM wildfires), range(0, (n + 4999) // 5000) t(i)
 """
+
+NEAREST_CITY_SQL = """
+WITH f AS (SELECT FOD_ID, radians(LATITUDE) AS a, radians(LONGITUDE) AS b FROM wildfires
+           WHERE LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180),
+     c AS (SELECT id, city, country, radians(lat) AS a, radians(lng) AS b FROM world_cities
+           WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180),
+     d AS (SELECT FOD_ID, id, city, country, 2 * 6371 * asin(least(1, sqrt(
+             sin((f.a - c.a) / 2) ** 2 + cos(f.a) * cos(c.a) * sin((f.b - c.b) / 2) ** 2))) AS km
+           FROM f, c),
+     m AS (SELECT *, min(km) OVER (PARTITION BY FOD_ID) AS least_km FROM d),
+     n AS (SELECT FOD_ID, min(id) AS id, arg_min(city, id) AS city, arg_min(country, id) AS country, arg_min(km, id) AS km
+           FROM m WHERE km <= least_km + 1e-6 GROUP BY FOD_ID)
+SELECT w.FOD_ID, n.id AS city_id, n.city, n.country, n.km AS distance_km FROM wildfires w LEFT JOIN n USING (FOD_ID)
+"""
