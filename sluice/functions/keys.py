@@ -13,12 +13,16 @@ FIXED_KEY = "test_{page}.csv"
 PUBLISH_KEY = "{job}/{iso}.csv"
 
 
+def page_name(start: Column) -> Column:
+    return F.concat(F.lit("data_from_"), start.cast("string"), F.lit(".csv"))
+
+
 def simple_page_key(ts: str, start: Column) -> Column:
-    return F.concat(F.lit(f"simple/{ts}/data_from_"), start.cast("string"), F.lit(".csv"))
+    return F.concat(F.lit(f"simple/{ts}/"), page_name(start))
 
 
 def mapped_page_key(ts: str, page: Column, start: Column) -> Column:
-    return F.concat(F.lit(f"{ts}/"), page.cast("string"), F.lit("/data_from_"), start.cast("string"), F.lit(".csv"))
+    return F.concat(F.lit(f"{ts}/"), page.cast("string"), F.lit("/"), page_name(start))
 
 
 def fixed_key(page: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import keys as K
@@ -60,14 +60,20 @@ def page_plan(df: DataFrame, size: int) -> DataFrame:
 # --- landing pages as CSV objects --------------------------------------------
 
 def land_pages(df: DataFrame, size: int, folder: str, columns: Sequence[str]) -> None:
-    """Write each page of ``df`` (chosen columns only) as one CSV object under ``folder``."""
+    """Write each page of ``df`` (chosen columns only) as the CSV object ``data_from_{start}.csv`` under ``folder``."""
     rel.select_columns(df, columns)  # refuse unknown names before any work
-    pages = paged(df.select(*columns), size).select("batch_start", *columns)
-    sinks.csv_write_batches(pages, folder, "batch_start")
+    pages = paged(df.select(*columns), size).withColumn("object_key", K.page_name(F.col("batch_start")))
+    sinks.csv_write_objects(pages.select("object_key", *columns), folder, "object_key")
+
+
+def start_of(path: str) -> Column:
+    """The first position of the page stored at a path."""
+    return F.regexp_extract(path, r"data_from_(\d+)\.csv$", 1).cast("long")
 
 
 def read_landed(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    return sources.read_csv(spark, folder, f"{_schema_of(columns)}, batch_start BIGINT")
+    landed = sources.csv_objects_read(spark, folder, _schema_of(columns))
+    return landed.withColumn("batch_start", start_of("object_path")).drop("object_path")
 
 
 def wildfire_paged_ingest(spark: SparkSession, tables_dir: str, run=DEFAULT_RUN, size: int = 50_000,
@@ -91,7 +97,8 @@ def csv_inferred_read(spark: SparkSession, tables_dir: str, run=DEFAULT_RUN, siz
     bucket = bucket or fresh_folder(spark, "bucket")
     folder = f"{bucket}/simple/{run_id(as_utc(run))}"
     land_pages(fires(spark, tables_dir), size, folder, list(FIRE_INGEST_COLUMNS))
-    return sources.csv_read_inferred(spark, folder)
+    landed = sources.csv_read_inferred(spark, folder)
+    return landed.select("*", start_of("_metadata.file_path").cast("int").alias("batch_start"))
 
 
 # --- counts per year ------------------------------------------------------------
@@ -134,9 +141,11 @@ def wildfire_counts_per_year(spark: SparkSession, tables_dir: str, run=DEFAULT_R
     bucket = bucket or fresh_folder(spark, "bucket")
     ts = run_id(as_utc(run))
     folder = f"{bucket}/{ts}"
-    pages = paged(fires(spark, tables_dir).select(*FIRE_INGEST_COLUMNS), size).select("page", *FIRE_INGEST_COLUMNS)
-    sinks.csv_write_batches(pages, folder, "page")
-    landed = sources.read_csv(spark, folder, f"{_schema_of(FIRE_INGEST_COLUMNS)}, page BIGINT")
+    pages = paged(fires(spark, tables_dir).select(*FIRE_INGEST_COLUMNS), size)
+    named = pages.withColumn("object_key", F.concat_ws("/", "page", K.page_name(F.col("batch_start"))))
+    sinks.csv_write_objects(named.select("object_key", *FIRE_INGEST_COLUMNS), folder, "object_key")
+    landed = (sources.csv_objects_read(spark, folder, _schema_of(FIRE_INGEST_COLUMNS))
+              .withColumn("page", F.regexp_extract("object_path", r"(\d+)/[^/]*$", 1).cast("long")))
     return merge_count_maps(with_counts_json(partial_year_counts(landed)).select("page", "counts_json").distinct())
 
 
@@ -159,12 +168,12 @@ def dataset_file_producer(spark: SparkSession, tables_dir: str, pages: int = 5,
     objects = (numbered.withColumn("object_key", K.fixed_key(F.expr(f"_pos div {int(size)}")))
                .drop("_pos"))
     # The folder holds this producer's objects alone, so objects of a longer earlier run go too.
-    sinks.csv_write_batches(objects, f"{bucket}/objects", "object_key")
+    sinks.csv_write_objects(objects, f"{bucket}/objects", "object_key")
     # The dataset update is signalled only after every object is written.
     spark.createDataFrame([(f"{bucket}/objects", as_utc(run))], "dataset STRING, updated_at TIMESTAMP") \
         .write.mode("append").parquet(f"{bucket}/_updates")
-    landed = sources.read_csv(spark, f"{bucket}/objects", f"{SCHEMAS['wildfires']}, object_key STRING")
-    return landed.select("object_key", *column_names("wildfires"))
+    landed = sources.csv_objects_read(spark, f"{bucket}/objects", SCHEMAS["wildfires"])
+    return landed.select(F.regexp_extract("object_path", "[^/]*$", 0).alias("object_key"), *column_names("wildfires"))
 
 
 # --- projection, positions, pages -----------------------------------------------

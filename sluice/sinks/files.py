@@ -7,9 +7,13 @@ two stay apart when read back with :func:`sluice.sources.files.read_csv`.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.sinks import fs
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -40,6 +44,25 @@ def csv_write_batches(df: DataFrame, folder: str, batch: str) -> None:
        .partitionBy(batch).csv(folder))
 
 
+def csv_write_objects(df: DataFrame, folder: str, key: str) -> None:
+    """Write the rows of each object as one CSV file at ``{folder}/{key}``, replacing the folder.
+
+    The column ``key`` names a row's object and is not stored in it.  Objects
+    appear at their keys only after all of them are written, so a failed task
+    leaves none.  Moving one takes a single file-system call and no data; an object is
+    bounded by its page size, as in :func:`csv_write_batches`.
+    """
+    spark = df.sparkSession
+    csv_write_batches(df, folder, key)
+    for name in fs.list_names(spark, folder):
+        if not name.startswith(f"{key}="):
+            continue
+        part, = (n for n in fs.list_names(spark, f"{folder}/{name}") if n.startswith("part-"))
+        # Spark writes "/" and other special characters of a value as "%2F" and so on.
+        fs.move(spark, f"{folder}/{name}/{part}", f"{folder}/{unquote(name.removeprefix(f'{key}='))}")
+        fs.remove_own(spark, f"{folder}/{name}")
+
+
 def csv_consolidate(parts: DataFrame, path: str) -> None:
     """Merge a run's staged parts into the one CSV object at ``path``, replacing it.
 

@@ -81,3 +81,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file this job wrote; missing folders above ``target`` are made, and an existing one is an error."""
+    fs, hsource = _fs_and_path(spark, source)
+    _, htarget = _fs_and_path(spark, target)
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hsource, htarget):
+        raise FileExistsError(target)

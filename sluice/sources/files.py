@@ -30,6 +30,12 @@ def read_csv(spark: SparkSession, path: str, schema: str, keep_empty_text: bool
     return reader.csv(path)
 
 
+def csv_objects_read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All CSV objects at and below ``folder``, with the path of each row's object as ``object_path``."""
+    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("nullValue", None).option("recursiveFileLookup", "true")
+    return reader.csv(folder).select("*", F.col("_metadata.file_path").alias("object_path"))
+
+
 def csv_read_columns(spark: SparkSession, path: str, schema: str, columns: Sequence[str]) -> DataFrame:
     """Read named columns only; unknown names fail before any row is read."""
     names = [f.name for f in StructType.fromDDL(schema).fields]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators import paging
 from sluice.plans import wildfires as W
+from sluice.sinks.files import csv_write_objects
+from sluice.sources.files import file_inventory
 from tests.oracle import assert_same, duck
 
 
@@ -104,3 +106,27 @@ def test_ingest_rerun_replaces_objects(spark, tables, tmp_path):
     first = W.wildfire_paged_ingest(spark, tables, size=3000, bucket=bucket).count()
     second = W.wildfire_paged_ingest(spark, tables, size=3000, bucket=bucket).count()
     assert first == second == W.fires(spark, tables).count()
+
+
+def stored_objects(spark, folder: str) -> set[str]:
+    return {r.path.split(f"{folder}/")[1] for r in file_inventory(spark, folder).collect()}
+
+
+def test_pages_are_stored_at_their_keys(spark, tables, tmp_path):
+    bucket = str(tmp_path / "bucket")
+    for size in (1_000, 3_000):
+        rows = W.wildfire_paged_ingest(spark, tables, size=size, bucket=bucket)
+        # The second run has fewer pages, and none of the first run's may stay.
+        assert stored_objects(spark, bucket) == {r.object_key for r in rows.select("object_key").distinct().collect()}
+    W.wildfire_counts_per_year(spark, tables, size=4_000, bucket=f"{bucket}-years")
+    keys = W.landing_object_keys(spark, tables, size=4_000).collect()
+    assert stored_objects(spark, f"{bucket}-years") == {r.mapped_key for r in keys}
+    W.dataset_file_producer(spark, tables, pages=3, bucket=f"{bucket}-fixed")
+    assert stored_objects(spark, f"{bucket}-fixed/objects") == {"test_0.csv", "test_1.csv", "test_2.csv"}
+
+
+def test_a_failed_task_leaves_no_object(spark, tmp_path):
+    rows = spark.range(20).selectExpr("concat('o', id % 4) as name", "if(id = 17, raise_error('broken'), id) as value")
+    with pytest.raises(Exception, match="broken"):
+        csv_write_objects(rows, str(tmp_path / "out"), "name")
+    assert not [p for p in (tmp_path / "out").rglob("o*")]
