@@ -6,9 +6,11 @@ folder's files; readers take the highest committed version.  Readers therefore
 see either the previous complete version or the new complete version, never a
 half-written one, and a job may rewrite the very table it reads (compaction)
 without losing it.  A job that dies before the marker leaves an uncommitted
-folder that readers ignore.  Nothing is overwritten in place and nothing is
-deleted, so there is no moment without a current version.  One writer per
-table is assumed.
+folder that readers ignore.  Nothing is overwritten in place, so there is no
+moment without a current version.  Upsert streams remove their own older
+versions and keep the last few (``sluice.streaming.common.VERSIONS_KEPT``); a reader
+has to finish with a version before that many newer ones are committed.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations

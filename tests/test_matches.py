@@ -35,7 +35,7 @@ def test_day_first_dates(spark):
     assert str(got[0]) == "2022-02-01 00:00:00" and got[1:] == [None, None, None]
 
 
-def test_mapped_sum_example(spark):
+def test_mapped_sum_by_hand(spark):
     from pyspark.sql import functions as F
 
     from sluice.operators.relational import map_sum

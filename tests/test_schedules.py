@@ -1,4 +1,4 @@
-"""Interval jobs against expected-result SQL and the recorded schedule examples."""
+"""Interval jobs against expected-result SQL and recorded schedules."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def _at(h, m=0, s=0):
     return datetime(2024, 1, 1, h, m, s, tzinfo=timezone.utc)
 
 
-def test_five_minute_and_trailing_examples(spark):
+def test_five_minute_and_trailing_intervals(spark):
     df = spark.createDataFrame([(_at(21, 5),), (_at(21, 9, 59),), (_at(21, 10),), (_at(21, 7),), (_at(21, 6, 59),)],
                                "ts TIMESTAMP").withColumn("rating", F.lit(1.0))
     aggs = [F.count(F.lit(1)).alias("n")]

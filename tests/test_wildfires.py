@@ -77,7 +77,7 @@ def test_page_slice_bounds(spark):
     assert paging.page_slice(spark.range(0).withColumnRenamed("id", "k"), "k", 0, 5).count() == 0
 
 
-def test_plan_pages_examples(spark):
+def test_plan_pages_by_hand(spark):
     counts = spark.createDataFrame([(380,)], "row_count BIGINT")
     plan = paging.plan_pages(counts, 80).orderBy("page").collect()
     assert [r["batch_start"] for r in plan] == [0, 80, 160, 240, 320] and plan[-1]["batch_end"] == 400

@@ -1,4 +1,4 @@
-"""Small worked examples of the shared operators."""
+"""The shared operators on small rows worked out by hand."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def test_pick_positions(spark):
     assert pick([9]) == [] and pick([]) == []
 
 
-def test_merge_count_maps_example(spark):
+def test_merge_count_maps_by_hand(spark):
     maps = spark.createDataFrame([('{"2001":2,"2002":1}',), ('{"2001":3}',), ("{}",)], "counts_json STRING")
     got = {(r["FIRE_YEAR"], r["is_total"]): r["fires"] for r in W.merge_count_maps(maps).collect()}
     assert got == {(2001, False): 5, (2002, False): 1, (None, True): 6}
