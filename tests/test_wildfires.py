@@ -130,3 +130,17 @@ def test_a_failed_task_leaves_no_object(spark, tmp_path):
     with pytest.raises(Exception, match="broken"):
         csv_write_objects(rows, str(tmp_path / "out"), "name")
     assert not [p for p in (tmp_path / "out").rglob("o*")]
+
+
+@pytest.mark.parametrize("ordered_rows", [10_000, 1])
+def test_samples_grow_by_the_same_order(spark, monkeypatch, ordered_rows):
+    monkeypatch.setattr(paging, "DRAW_BITS", 4)
+    monkeypatch.setattr(paging, "ORDERED_ROWS", ordered_rows)
+    df = spark.range(3_000).selectExpr("id as k", "id % 7 as other")
+    drawn = [{r["k"] for r in paging.sample_exact(df, n, "k", seed=0).collect()} for n in (1, 40, 1_500, 3_000)]
+    assert [len(d) for d in drawn] == [1, 40, 1_500, 3_000]
+    assert all(small < large for small, large in zip(drawn, drawn[1:]))
+    # Copies of one row cannot be told apart by a hash; still exactly n come back.
+    same = spark.range(200).selectExpr("1 as k")
+    assert paging.sample_exact(same, 30, "k", seed=3).count() == 30
+    assert paging.sample_exact(df, 5, "k").count() == 5
