@@ -144,3 +144,14 @@ def test_samples_grow_by_the_same_order(spark, monkeypatch, ordered_rows):
     same = spark.range(200).selectExpr("1 as k")
     assert paging.sample_exact(same, 30, "k", seed=3).count() == 30
     assert paging.sample_exact(df, 5, "k").count() == 5
+
+
+def test_only_rows_near_a_page_are_put_in_order(spark, monkeypatch):
+    monkeypatch.setattr(paging, "KEY_RANGES", 8)
+    keys = sorted([i * i - 5_000 for i in range(900)] + [77] * 300 + [-2**40, 2**40])
+    df = spark.createDataFrame([(k,) for k in [*keys, None, None]], "k long").repartition(4)
+    for start, limit in [(0, 3), (2, 1), (5, 40), (150, 20), (400, 100), (1_195, 50), (1_203, 1), (1_204, 5), (9, 0)]:
+        page = paging.page_slice(df, "k", start, limit, position="p", rows_per_part=50).orderBy("p").collect()
+        assert [(r.p, r.k) for r in page] == list(enumerate([None, None, *keys]))[start:start + limit]
+    near, before = paging._key_range(df, "k", 1_000, 10, 50)
+    assert near.count() <= 200 and before == 2 + sum(k < near.agg(F.min("k")).first()[0] for k in keys)
