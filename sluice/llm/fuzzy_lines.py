@@ -43,6 +43,12 @@ def line_spans(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return solid[low[spoken]], solid[high[spoken] - 1] + 1, rows[spoken], numbers[spoken]
 
 
+def line_hashes(part: TextSlice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per line, of its exact characters."""
+    sums, shifts = running_hashes(part, lower=False)
+    return mix((sums[ends] - sums[starts]) * shifts[starts] + (ends - starts).astype(np.uint64))
+
+
 def character_shingles(part: TextSlice, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of SHINGLE characters in each line, and where each line's begin; short lines have one.
 
@@ -93,8 +99,7 @@ def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends, rows, numbers = line_spans(part)
             if not len(starts):
                 continue
-            sums, shifts = running_hashes(part, lower=False)
-            whole = mix((sums[ends] - sums[starts]) * shifts[starts] + (ends - starts).astype(np.uint64))
+            whole = line_hashes(part, starts, ends)
             unseen = _unseen(whole, recent)
             keys = band_keys(*character_shingles(part, starts[unseen], ends[unseen])) if unseen.any() else np.zeros(0, np.uint64)
             bounds = np.concatenate([[0], np.cumsum(unseen * BANDS)]).astype(np.int32)
@@ -148,14 +153,18 @@ def _compare_lines(group: pa.Table) -> pa.Table:
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the lines whose numbers come with each document."""
+    """The texts of the lines whose numbers come with each document.
+
+    Rows of one ``doc_id`` may differ in text, so a line must also have the hash it was listed with.
+    """
     for batch in batches:
         wanted = batch.column("wanted").to_pylist()
         for part in text_slices(batch.column("text")):
             starts, ends, rows, numbers = line_spans(part)
-            place = {(int(r), int(n)): i for i, (r, n) in enumerate(zip(rows, numbers))}
-            found = [(w["line_id"], place[row, w["line_no"]]) for row in range(len(part)) for w in wanted[part.first + row]
-                     if (row, w["line_no"]) in place]
+            whole = line_hashes(part, starts, ends).view(np.int64)
+            place = {(int(r), int(n), int(h)): i for i, (r, n, h) in enumerate(zip(rows, numbers, whole))}
+            found = [(w["line_id"], place[row, w["line_no"], w["line_id"]]) for row in range(len(part)) for w in wanted[part.first + row]
+                     if (row, w["line_no"], w["line_id"]) in place]
             yield pa.record_batch({"doc_id": pa.array([i for i, _ in found], pa.int64()),
                                    "line": pa.array([part.data[starts[i]:ends[i]].tobytes().decode() for _, i in found], pa.string())})
 
@@ -195,7 +204,9 @@ def fuzzy_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     places = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
     wanted = (groups.select(F.col("doc_id").alias("line_id")).distinct().join(places, "line_id")
               .groupBy("place.doc_id").agg(F.collect_list(F.struct("line_id", "place.line_no")).alias("wanted")))
-    line_texts = wanted.hint("merge").join(texts.dropDuplicates(["doc_id"]), "doc_id").mapInArrow(_line_texts, "doc_id long, line string")
+    # Repeated rows bring a line more than once.
+    line_texts = (wanted.hint("merge").join(texts, "doc_id").mapInArrow(_line_texts, "doc_id long, line string")
+                  .dropDuplicates(["doc_id"]))
     links = (groups.hint("merge").join(line_texts, "doc_id").groupBy("centre", "low", "high").applyInArrow(_compare_lines, "a long, b long"))
 
     components = connected_components(spark, links)
