@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.llm.components import connected_components
-from sluice.llm.near_duplicates import block_sides, groups_to_compare, link_table, spanning_links
+from sluice.llm.near_duplicates import groups_to_compare, link_table
 from sluice.llm.words import SPACE, TextSlice, mix, running_hashes, text_slices
 from sluice.session import fresh_folder, table_path
 
@@ -132,24 +132,58 @@ def _shared_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"doc_id": pa.array(ids), "value": pa.array(values)})
 
 
+def _overlaps(codes: np.ndarray, bounds: np.ndarray, mark: np.ndarray, line: int, others: np.ndarray) -> np.ndarray:
+    """How many shingles of one line each of the others has; ``mark`` has a place per shingle and stays all False."""
+    own = codes[bounds[line]:bounds[line + 1]]
+    sizes = bounds[others + 1] - bounds[others]
+    ends = np.cumsum(sizes)
+    mark[own] = True
+    found = mark[codes[np.repeat(bounds[others] - ends + sizes, sizes) + np.arange(ends[-1])]]
+    mark[own] = False
+    return np.add.reduceat(found, ends - sizes, dtype=np.int64)
+
+
 def _compare_lines(group: pa.Table) -> pa.Table:
-    """Links between the lines of a group that share a band, once their full sets confirm them."""
-    ids, sets, keys = group["doc_id"].to_numpy(), [], []
+    """Links that join the lines of a group as all confirmed pairs that share a band would.
+
+    A walk from each line confirms pairs on their full sets, but only with lines
+    not reached yet: a pair that is joined already needs no comparison.
+    """
+    ids, own = group["doc_id"].to_numpy(), group["own"].to_numpy()
+    across = group["low"][0].as_py() != group["high"][0].as_py()
+    keys, shingles, owners = [], [], []
     for part in text_slices(group["line"]):
         values, bounds = character_shingles(part, part.offsets[:-1], part.offsets[1:])
         keys.append(band_keys(values, bounds))
-        # One sort for all lines costs less than a call of np.unique for each.
-        owners = np.repeat(np.arange(len(part)), np.diff(bounds))
-        values = values[np.lexsort((values, owners))]
-        fresh = np.append(True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1]))
-        sets += np.split(values[fresh], np.searchsorted(owners[fresh], np.arange(1, len(part))))
-    left, right = block_sides(group["own"].to_numpy(), group["low"][0].as_py(), group["high"][0].as_py())
-    bands, likely = np.concatenate(keys), np.zeros((len(left), len(right)), bool)
-    for band in bands.T:
-        likely |= np.equal.outer(band[left], band[right])
-    sizes = np.array([len(s) for s in sets])
-    smaller, larger = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
-    return link_table(spanning_links(ids, sets, left, right, likely & (100 * smaller >= PERCENT * larger), PERCENT))
+        shingles.append(values)
+        owners.append(np.repeat(part.first + np.arange(len(part)), np.diff(bounds)))
+    bands = np.concatenate(keys)
+    values, codes = np.unique(np.concatenate(shingles), return_inverse=True)
+    lines, codes = np.divmod(np.unique(np.concatenate(owners) * len(values) + codes), len(values))
+    bounds = np.searchsorted(lines, np.arange(len(ids) + 1))
+    sizes, mark = np.diff(bounds), np.zeros(len(values), bool)
+    links, left, queue = [], np.argsort(ids, kind="stable"), []
+    # One row per band, in the order of the lines left.
+    left_bands = np.ascontiguousarray(bands[left].T)
+    while len(left):
+        if not queue:
+            queue, left, left_bands = [left[0]], left[1:], left_bands[:, 1:]
+        line = queue.pop()
+        likely = np.flatnonzero((left_bands == bands[line][:, None]).any(0))
+        others = left[likely]
+        fits = 100 * np.minimum(sizes[others], sizes[line]) >= PERCENT * np.maximum(sizes[others], sizes[line])
+        if across:
+            fits &= own[others] != own[line]
+        likely, others = likely[fits], others[fits]
+        if not len(others):
+            continue
+        common = _overlaps(codes, bounds, mark, line, others)
+        linked = 100 * common >= PERCENT * (sizes[others] + sizes[line] - common)
+        if linked.any():
+            links += [(int(ids[line]), int(ids[other])) for other in others[linked]]
+            queue += others[linked].tolist()
+            left, left_bands = np.delete(left, likely[linked]), np.delete(left_bands, likely[linked], axis=1)
+    return link_table(links)
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
