@@ -217,9 +217,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     chosen = (merged.where("low is null or (varied and doc_id in (low, high))").groupBy("doc_id")
               .agg(F.collect_list(F.struct("first", "windows", "at")).alias("stretches")))
     suffixes = kept(texts.join(chosen.hint("merge"), "doc_id").mapInArrow(_suffixes, SUFFIX_SCHEMA), "suffixes")
-    # The whole row is the sorting key, so a frequent key is cut between tasks.
+    # Dealt by document too, so a frequent key is cut between tasks; the words stay out of the sample that sets the ranges.
     order = ["near", "after", "before", "doc_id", "first"]
-    matches = kept(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours, MATCH_SCHEMA), "matches")
+    matches = kept(suffixes.repartitionByRange("near", "doc_id").sortWithinPartitions(*order).mapInArrow(_compare_neighbours, MATCH_SCHEMA), "matches")
     single = _with_owners(matches.where("window is not null").select("doc_id", "first", "windows", "window"), "window", folder).drop("window")
     pair = lambda rows: rows.selectExpr("doc_id", "first", "windows", "if(doc_id = low, high, low) as other")
     found = (matches.where("window is null").drop("window")
