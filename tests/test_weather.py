@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluice.operators.http import HttpClient, RetryPolicy, fetch_with_retry
 from sluice.plans import sensors as S
 from sluice.plans import weather as WE
+from sluice.sources.tables import SCHEMAS
 from tests.oracle import assert_same, duck
 
 
@@ -132,3 +133,16 @@ def test_sensor_rules(spark):
                                         "status_code INT, json_response STRING")
     got = {r["run_id"]: (r["succeeded"], r["code"], r["waited_s"]) for r in S.sensor_outcomes(polls).collect()}
     assert got == {1: (True, 208, 20.0), 2: (False, None, None), 3: (False, None, None)}
+
+
+def made_up_cities(spark, folder, n: int) -> str:
+    """A tables folder with ``n`` cities made up for the test; city i has id 10 * i, latitude i and longitude -i."""
+    rows = [(10 * i, f"Town {i}", f"Town {i}", float(i), float(-i), "Nowhere", "NA", "NWH", None, "", None) for i in range(n)]
+    spark.createDataFrame(rows, SCHEMAS["world_cities"]).repartition(3).write.parquet(f"{folder}/world_cities.parquet")
+    return str(folder)
+
+
+def test_cities_are_chunked_in_id_order(spark, tmp_path):
+    chunks = WE.city_chunks(spark, made_up_cities(spark, tmp_path, 12)).orderBy("batch").collect()
+    assert [(c.batch, c.n) for c in chunks] == [(0, 5), (1, 5), (2, 2)]
+    assert [r.city_ascii for c in chunks for r in c.cities] == [f"Town {i}" for i in range(12)]
