@@ -146,3 +146,7 @@ def test_cities_are_chunked_in_id_order(spark, tmp_path):
     chunks = WE.city_chunks(spark, made_up_cities(spark, tmp_path, 12)).orderBy("batch").collect()
     assert [(c.batch, c.n) for c in chunks] == [(0, 5), (1, 5), (2, 2)]
     assert [r.city_ascii for c in chunks for r in c.cities] == [f"Town {i}" for i in range(12)]
+
+
+def test_no_cities_give_no_chunks(spark, tmp_path):
+    assert WE.city_chunks(spark, made_up_cities(spark, tmp_path, 0)).collect() == []
