@@ -156,3 +156,8 @@ def test_parameters_stand_beside_their_cities(spark, tmp_path):
     batches = WE.city_batch_params(spark, made_up_cities(spark, tmp_path, 7)).orderBy("batch").collect()
     assert [[(p.lat, p.lon) for p in b.params] for b in batches] == [[(i, -i) for i in range(5)], [(5, -5), (6, -6)]]
     assert all([(p.lat, p.lon) for p in b.params] == [(c.lat, c.lng) for c in b.cities] for b in batches)
+
+
+def test_parameters_for_single_cities(spark, tmp_path):
+    batches = WE.city_batch_params(spark, made_up_cities(spark, tmp_path, 3), size=1).orderBy("batch").collect()
+    assert [(b.batch, [p.lat for p in b.params]) for b in batches] == [(0, [0]), (1, [1]), (2, [2])]
