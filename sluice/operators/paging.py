@@ -148,6 +148,41 @@ def page_slice(df: DataFrame, key: str, start: int, limit: int, position: str |
     return page.withColumn(position, F.col("_pos") + skipped).drop("_pos") if position else page.drop("_pos")
 
 
+def sample_exact(df: DataFrame, n: int, key: str, seed: int | None = None) -> DataFrame:
+    """Exactly ``n`` distinct rows without replacement.
+
+    A hash of the seed and the ``key`` orders the rows, so with a seed (0 is a valid one) the
+    draw does not depend on partitioning.  Asking for more rows than exist fails.
+
+    The draw is a filter: rows are counted by the leading bits of their hash to
+    find the value below which ``n`` rows lie.  Only the few rows that share
+    the last value's bits are put in order, so no task holds the whole sample.
+    """
+    if n < 0:
+        raise ValueError("n must not be negative")
+    seed = random.getrandbits(62) if seed is None else seed
+    drawn = df.withColumn("_draw", F.xxhash64(F.lit(seed), F.col(key).cast("string")))
+    rows, left, shift = drawn, n, 64
+    while True:
+        shift -= DRAW_BITS
+        leading = F.shiftright("_draw", shift)
+        # At most 2 ** DRAW_BITS counts.
+        counts = sorted(tuple(r) for r in rows.groupBy(leading).count().collect())
+        if shift == 64 - DRAW_BITS and n > (available := sum(count for _, count in counts)):
+            raise ValueError(f"cannot draw {n} rows from {available}")
+        if not n:
+            return df.limit(0)
+        for last, count in counts:
+            if count >= left:
+                break
+            left -= count
+        if count == left:
+            return drawn.where(leading <= last).drop("_draw")
+        rows = drawn.where(leading == last)
+        if count <= ORDERED_ROWS or not shift:
+            return drawn.where(leading < last).unionByName(rows.orderBy("_draw", key).limit(left)).drop("_draw")
+
+
 def chunk_records(df: DataFrame, key: str, size: int, record_columns: Sequence[str],
                   batch: str = "batch", name: str = "records") -> DataFrame:
     """Pack rows into arrays of at most ``size`` records in ``key`` order."""

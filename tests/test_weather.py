@@ -161,3 +161,10 @@ def test_parameters_stand_beside_their_cities(spark, tmp_path):
 def test_parameters_for_single_cities(spark, tmp_path):
     batches = WE.city_batch_params(spark, made_up_cities(spark, tmp_path, 3), size=1).orderBy("batch").collect()
     assert [(b.batch, [p.lat for p in b.params]) for b in batches] == [(0, [0]), (1, [1]), (2, [2])]
+
+
+def test_a_sample_holds_whole_distinct_cities(spark, tmp_path):
+    folder = made_up_cities(spark, tmp_path, 40)
+    drawn = WE.city_sample(spark, folder, n=25).collect()
+    assert len({r.id for r in drawn}) == 25
+    assert all(r.city_ascii == f"Town {r.id // 10}" and r.lat == r.id / 10 for r in drawn)
