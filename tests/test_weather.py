@@ -168,3 +168,10 @@ def test_a_sample_holds_whole_distinct_cities(spark, tmp_path):
     drawn = WE.city_sample(spark, folder, n=25).collect()
     assert len({r.id for r in drawn}) == 25
     assert all(r.city_ascii == f"Town {r.id // 10}" and r.lat == r.id / 10 for r in drawn)
+
+
+def test_samples_of_none_all_and_too_many_cities(spark, tmp_path):
+    folder = made_up_cities(spark, tmp_path, 6)
+    assert [WE.city_sample(spark, folder, n=n, seed=0).count() for n in (0, 6)] == [0, 6]
+    with pytest.raises(ValueError, match="cannot draw 7 rows from 6"):
+        WE.city_sample(spark, folder, n=7, seed=0)
