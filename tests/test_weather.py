@@ -175,3 +175,13 @@ def test_samples_of_none_all_and_too_many_cities(spark, tmp_path):
     assert [WE.city_sample(spark, folder, n=n, seed=0).count() for n in (0, 6)] == [0, 6]
     with pytest.raises(ValueError, match="cannot draw 7 rows from 6"):
         WE.city_sample(spark, folder, n=7, seed=0)
+
+
+def test_every_sampled_city_gets_its_answer(spark, tmp_path):
+    # A made-up answer that repeats the latitude asked for as the temperature.
+    def transport(method, url, body, headers, timeout):
+        return 200, '{"main": {"temp": %s}}' % url.split("lat=")[1].split("&")[0]
+
+    client = HttpClient(policy=RetryPolicy(attempts=1, delay=0.0), transport=transport, concurrency=2)
+    rows = WE.live_weather_lookup(spark, made_up_cities(spark, tmp_path, 30), n=8, client=client).collect()
+    assert len({r.city_id for r in rows}) == 8 and all(r.temp == r.city_id / 10 for r in rows)
