@@ -185,3 +185,9 @@ def test_every_sampled_city_gets_its_answer(spark, tmp_path):
     client = HttpClient(policy=RetryPolicy(attempts=1, delay=0.0), transport=transport, concurrency=2)
     rows = WE.live_weather_lookup(spark, made_up_cities(spark, tmp_path, 30), n=8, client=client).collect()
     assert len({r.city_id for r in rows}) == 8 and all(r.temp == r.city_id / 10 for r in rows)
+
+
+def test_a_city_without_an_answer_keeps_the_error(spark, tmp_path):
+    client = HttpClient(policy=RetryPolicy(attempts=2, delay=0.0), transport=lambda *request: (503, "down"), concurrency=2)
+    rows = WE.live_weather_lookup(spark, made_up_cities(spark, tmp_path, 3), n=3, client=client).collect()
+    assert [(r.status, r.attempts, r.error, r.temp) for r in rows] == [(503, 2, "HTTP 503", None)] * 3
