@@ -61,6 +61,9 @@ def nearest_places(spark: SparkSession, places: DataFrame, targets: DataFrame) -
     Every place looks for the smallest cells around it that hold a target.
     That bounds the distance, so the true nearest one lies in the cells
     around it two levels up, and only their targets are measured.
+
+    A row stands in many cells, far more than its table's size tells, so the
+    joins over cells sort both sides and send neither whole to every task.
     """
     # Of targets on one spot only the first can win; places on one spot share their answer.
     targets = _with_points(targets.groupBy("lat", "lng").agg(F.min("target").alias("target")), "lat", "lng", "b").drop("lat", "lng")
@@ -76,20 +79,23 @@ def nearest_places(spark: SparkSession, places: DataFrame, targets: DataFrame) -
     held = targets.withColumn("level", levels).withColumn("cell", _cell("b", F.col("level")))
     reached = _around(held.select("level", "cell").distinct()).select("level", F.col("near").alias("cell")).distinct()
 
-    points = _with_points(places.select("lat", "lng").distinct(), "lat", "lng", "a")
-    located = (points.withColumn("level", levels).withColumn("cell", _cell("a", F.col("level")))
-               .join(reached, ["level", "cell"], "left_semi")
-               .groupBy("lat", "lng", "ax", "ay", "az").agg(F.greatest(F.max("level") - 2, F.lit(0)).alias("level"))
-               .withColumn("cell", _cell("a", F.col("level"))))
+    points = (_with_points(places.select("lat", "lng").distinct(), "lat", "lng", "a")
+              .withColumn("spot", _cell("a", F.lit(deepest))))
+    # Places in one smallest cell share all larger ones, so one of them looks for the level of all.
+    spots = points.groupBy("spot").agg(F.min(F.struct("ax", "ay", "az")).alias("one")).select("spot", "one.*")
+    found = (spots.withColumn("level", levels).withColumn("cell", _cell("a", F.col("level")))
+             .join(reached.hint("merge"), ["level", "cell"], "left_semi")
+             .groupBy("spot").agg(F.greatest(F.max("level") - 2, F.lit(0)).alias("level")))
+    located = points.join(found.hint("merge"), "spot").drop("spot").withColumn("cell", _cell("a", F.col("level")))
     located.write.parquet(f"{folder}/places")
     located = spark.read.parquet(f"{folder}/places")
     listed = (_around(located.select("level", "cell").distinct())
-              .join(held.withColumnRenamed("cell", "near"), ["level", "near"]).drop("near"))
+              .join(held.withColumnRenamed("cell", "near").hint("merge"), ["level", "near"]).drop("near"))
     # All targets of a place meet it in one task, so its minimum leaves that task as one row.
-    least = located.join(listed, ["level", "cell"]).groupBy("lat", "lng").agg(F.min(_distance_km()).alias("least"))
+    least = located.join(listed.hint("merge"), ["level", "cell"]).groupBy("lat", "lng").agg(F.min(_distance_km()).alias("least"))
     least.write.parquet(f"{folder}/least")
     bounded = located.join(spark.read.parquet(f"{folder}/least"), ["lat", "lng"])
-    return (bounded.join(listed, ["level", "cell"]).withColumn("distance_km", _distance_km())
+    return (bounded.join(listed.hint("merge"), ["level", "cell"]).withColumn("distance_km", _distance_km())
             .where(F.col("distance_km") <= F.col("least") + SAME_KM)
             .groupBy("lat", "lng").agg(F.min(F.struct("target", "distance_km")).alias("best"))
             .select("lat", "lng", "best.*"))

@@ -251,7 +251,7 @@ def fire_nearest_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     places = fires(spark, tables_dir).select("FOD_ID", F.col("LATITUDE").alias("lat"), F.col("LONGITUDE").alias("lng"))
     targets = cities.where(is_place("lat", "lng")).select(F.col("id").alias("target"), "lat", "lng")
     nearest = nearest_places(spark, places.where(is_place("lat", "lng")), targets)
-    named = nearest.join(cities.select(F.col("id").alias("target"), "city", "country"), "target")
+    named = nearest.join(cities.select(F.col("id").alias("target"), "city", "country").hint("merge"), "target")
     return (places.join(named, ["lat", "lng"], "left")
             .select("FOD_ID", F.col("target").alias("city_id"), "city", "country", "distance_km"))
 

@@ -59,3 +59,10 @@ def test_nothing_to_find(spark):
 def test_every_fire_has_its_nearest_city(spark, tables, odd_tables):
     for folder in (tables, odd_tables):
         assert_same(wildfires.fire_nearest_city(spark, folder), duck(folder), wildfires.NEAREST_CITY_SQL)
+
+
+def test_cells_are_joined_without_sending_them_to_every_task(spark, capsys):
+    places = spark.range(50).selectExpr("id as target", "id / 1.0 as lat", "id / 2.0 as lng")
+    nearest_places(spark, places, places).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [level" in plan and "BroadcastHashJoin [level" not in plan
