@@ -203,6 +203,18 @@ def successful_intervals(dag_runs: DataFrame, dag_id: str) -> DataFrame:
             .select("data_interval_start", "data_interval_end").distinct())
 
 
+def at_each_run(rows: DataFrame, starts: list[datetime]) -> DataFrame:
+    """All ``rows`` once for every run, with its ``logical_date`` and ``run_id``.
+
+    Each task takes one run and a part of the rows, so a run's rows are together
+    without a shuffle of what is by far the largest table of a catch-up.
+    """
+    # Each run's date and folder id are literals, so no row pays for formatting its run id.
+    runs = F.array(*[F.struct(F.lit(s).alias("logical_date"), F.lit(run_id(s)).alias("run_id")) for s in starts])
+    one_each = rows.sparkSession.range(0, len(starts), 1, len(starts)).select(F.get(runs, F.col("id")).alias("run"))
+    return rows.crossJoin(one_each.select("run.*").hint("shuffle_replicate_nl"))
+
+
 def movie_snapshot_backfill(spark: SparkSession, tables_dir: str, catchup: bool = True,
                             dag_id: str = "movie_snapshot_hourly", start=SCHEDULE_START,
                             end=SCHEDULE_END, target: str | None = None) -> DataFrame:
@@ -226,13 +238,10 @@ def movie_snapshot_backfill(spark: SparkSession, tables_dir: str, catchup: bool
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     base = rel.rating_snapshot(read_table(spark, tables_dir, "films"),
                                read_table(spark, tables_dir, "ratings"), None).drop("logical_date")
-    # Each run's date and folder id are literals built once per run, so no row
-    # pays for formatting its run id.
-    runs = F.array(*[F.struct(F.lit(as_utc(s)).alias("logical_date"), F.lit(run_id(s)).alias("run_id"))
-                     for s in starts])
-    stamped = base.select("*", F.inline(runs))
-    # Rows of a run go to one task where they fit, so runs have few files; adaptive execution splits larger ones.
-    snapshot_replace_many(stamped.hint("rebalance", "run_id"), target)
+    # Every run reads the snapshot again, so it is written once; in order of ids it takes less space.
+    folder = fresh_folder(spark, "snapshot")
+    base.repartitionByRange("id", "imdb_id").sortWithinPartitions("id", "imdb_id").write.parquet(folder)
+    snapshot_replace_many(at_each_run(spark.read.schema(base.schema).parquet(folder), [as_utc(s) for s in starts]), target)
     ids = [run_id(s) for s in starts]
     written = set(fs.list_names(spark, target))
     for rid in ids:

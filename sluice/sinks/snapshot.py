@@ -27,6 +27,7 @@ def snapshot_replace_many(df: DataFrame, target: str, run_column: str = RUN_COLU
     """Replace several runs in one write: only the runs present in ``df`` change."""
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
+       .option("compression", "zstd")
        .partitionBy(run_column)
        .parquet(target))
 

@@ -118,3 +118,21 @@ def test_fold_titles(spark):
     from sluice.functions.text import fold_case_accents
     got = sorted((r[0] for r in films.select(fold_case_accents("title")).collect()), key=str)
     assert got == ["eclair noir", "eclair noir", None] or got == [None, "eclair noir", "eclair noir"]
+
+
+def test_runs_take_the_snapshot_without_a_shuffle(spark, capsys):
+    starts = [datetime(2024, 1, 1, hour, tzinfo=timezone.utc) for hour in (3, 4, 9)]
+    stamped = movies.at_each_run(spark.range(0, 40, 1, 2).withColumnRenamed("id", "movie"), starts)
+    rows = stamped.collect()
+    assert len({(r.movie, r.run_id) for r in rows}) == len(rows) == 120
+    assert {(r.logical_date.hour, r.run_id) for r in rows} == {(s.hour, movies.run_id(s)) for s in starts}
+    stamped.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_backfill_without_movies(spark, tmp_path):
+    _films(spark, []).write.parquet(f"{tmp_path}/films.parquet")
+    _ratings(spark, [(1, 1, 4.0, 0)]).write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.createDataFrame([], movies.SCHEMAS["dag_runs"]).write.parquet(f"{tmp_path}/dag_runs.parquet")
+    found = movies.movie_snapshot_backfill(spark, str(tmp_path), end="2024-01-01T02:00:00+00:00")
+    assert found.count() == 0
