@@ -22,6 +22,9 @@ MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, BANDS *
 # Lines a task remembers, to sign one it has just seen only once.
 RECENT_LINES = 1 << 18
 
+# Lines of small groups that are compared in one call.
+LINES_TOGETHER = 400
+
 LINE_SCHEMA = "doc_id long, line_no int, line_id long, bands array<long>"
 
 
@@ -149,6 +152,8 @@ def _compare_lines(group: pa.Table) -> pa.Table:
     A walk from each line confirms pairs on their full sets, but only with lines
     not reached yet: a pair that is joined already needs no comparison.
     """
+    # A line comes once for each of the groups that are compared together.
+    group = group.take(np.unique(group["doc_id"].to_numpy(), return_index=True)[1])
     ids, own = group["doc_id"].to_numpy(), group["own"].to_numpy()
     across = group["low"][0].as_py() != group["high"][0].as_py()
     keys, shingles, owners = [], [], []
@@ -170,6 +175,8 @@ def _compare_lines(group: pa.Table) -> pa.Table:
             queue, left, left_bands = [left[0]], left[1:], left_bands[:, 1:]
         line = queue.pop()
         likely = np.flatnonzero((left_bands == bands[line][:, None]).any(0))
+        if not len(likely):
+            continue
         others = left[likely]
         fits = 100 * np.minimum(sizes[others], sizes[line]) >= PERCENT * np.maximum(sizes[others], sizes[line])
         if across:
@@ -241,7 +248,11 @@ def fuzzy_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Repeated rows bring a line more than once.
     line_texts = (wanted.hint("merge").join(texts, "doc_id").mapInArrow(_line_texts, "doc_id long, line string")
                   .dropDuplicates(["doc_id"]))
-    links = (groups.hint("merge").join(line_texts, "doc_id").groupBy("centre", "low", "high").applyInArrow(_compare_lines, "a long, b long"))
+    # Most groups hold very few lines, so many are compared at once.  Only lines
+    # that share a band are ever paired, and those share a group already.
+    bundles = groups.count() // LINES_TOGETHER + 1
+    bundle = F.when(F.col("high") == 0, F.pmod(F.xxhash64("centre"), F.lit(bundles))).otherwise(F.col("centre"))
+    links = (groups.withColumn("centre", bundle).hint("merge").join(line_texts, "doc_id").groupBy("centre", "low", "high").applyInArrow(_compare_lines, "a long, b long"))
 
     components = connected_components(spark, links)
     merged = (lines.join(components, lines.line_id == components.node, "left")
